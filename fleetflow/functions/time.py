@@ -15,7 +15,7 @@ def epoch_millis_text_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds carried as text (digits with an optional leading
     minus) as a UTC instant with millisecond precision; anything else is null."""
     col = F.col(c) if isinstance(c, str) else c
-    millis = F.try_cast(col, "bigint")
+    millis = col.try_cast("bigint")
     ok = col.rlike(r"^-?[0-9]+$") & millis.isNotNull() & (F.abs(millis) <= _MAX_EPOCH_MILLIS)
     return F.when(ok, F.timestamp_millis(millis))
 

@@ -1,4 +1,4 @@
-"""Spark session defaults and scratch locations for fleetflow jobs."""
+"""Spark session defaults and shared locations for fleetflow jobs."""
 
 from __future__ import annotations
 
@@ -31,11 +31,17 @@ def build_session(app_name: str = "fleetflow", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage.  Only when it is unset (a
-    local session, as in tests) is a fresh local folder created and registered.
+    On a cluster this must name shared storage (HDFS, object store); jobs write
+    their stream checkpoints and intermediate tables below it so that a lost
+    executor or a restarted driver finds them again.  Only a local session
+    with the setting unset (as in tests) gets a fresh folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
@@ -43,11 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not _is_local(spark):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="fleetflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    current = spark.sparkContext.getCheckpointDir()
-    return current or root
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -2,18 +2,29 @@
 
 Appending a DataFrame is one Spark write job; a failed task is retried by Spark
 and a failed job fails the caller, so no message is silently dropped.  Readers
-prune by topic through the partition folders.
+prune by topic through the partition folders.  Given a ``batch_id``, a write
+is idempotent: it replaces the files of that batch only (dynamic partition
+overwrite), so a rerun of a batch after a failure never duplicates messages.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BATCH_COL = "batch_id"
 
-def write_messages(messages: DataFrame, path: str, mode: str = "append") -> None:
-    """Append messages under ``path/topic=<topic>/``."""
-    messages.write.mode(mode).partitionBy("topic").parquet(path)
+
+def write_messages(messages: DataFrame, path: str, mode: str = "append",
+                   batch_id: int | None = None) -> None:
+    """Append messages under ``path/topic=<topic>/`` (and ``batch_id=<n>/``)."""
+    if batch_id is None:
+        messages.write.mode(mode).partitionBy("topic").parquet(path)
+        return
+    (messages.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("topic", BATCH_COL).parquet(path))
 
 
 def read_messages(spark: SparkSession, path: str, schema: T.StructType,
