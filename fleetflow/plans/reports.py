@@ -2,7 +2,7 @@
 registration of new devices.
 
 Reports are parsed once per job.  The typed report table keeps accepted and
-rejected records side by side, partitioned by ``status``, so one pass over
+rejected records side by side, partitioned by ``outcome``, so one pass over
 the topic yields both the table and its quarantine, and readers of either
 part prune the other away.
 """
@@ -36,25 +36,25 @@ TYPED_REPORT = T.StructType(
     [T.StructField("kafka_partition", T.IntegerType()), T.StructField("kafka_offset", T.LongType()),
      T.StructField("kafka_ts", T.TimestampType())]
     + [T.StructField(n, t) for n, t in DEVICE_REPORT_FIELDS]
-    + [T.StructField(msg.REJECT, T.StringType()), T.StructField("status", T.StringType())])
+    + [T.StructField(msg.REJECT, T.StringType()), T.StructField("outcome", T.StringType())])
 
 
 def typed_reports(records: DataFrame) -> DataFrame:
-    """Typed reports of distinct positions, with ``reject_reason`` and ``status``."""
+    """Typed reports of distinct positions, with ``reject_reason`` and ``outcome``."""
     typed = ingest_device_reports(distinct_reports(records),
                                   keep=["kafka_partition", "kafka_offset", "kafka_ts"])
-    status = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return typed.withColumn("status", status)
+    outcome = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
+    return typed.withColumn("outcome", outcome)
 
 
 def write_typed_reports(records: DataFrame, path: str) -> None:
     """Write the typed report table and its quarantine in one pass."""
-    typed_reports(records).write.mode("overwrite").partitionBy("status").parquet(path)
+    typed_reports(records).write.mode("overwrite").partitionBy("outcome").parquet(path)
 
 
-def read_typed_reports(spark: SparkSession, path: str, status: str = ACCEPTED) -> DataFrame:
+def read_typed_reports(spark: SparkSession, path: str, outcome: str = ACCEPTED) -> DataFrame:
     df = spark.read.schema(TYPED_REPORT).parquet(path)
-    return df.where(F.col("status") == status)
+    return df.where(F.col("outcome") == outcome)
 
 
 def device_report_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

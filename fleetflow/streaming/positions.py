@@ -1,0 +1,73 @@
+"""Incremental position of each qualifying record within its key.
+
+The one-or-more pattern needs, for every qualifying record, only its position
+i within its key and, at the end, the key's total k (``n_matches = k - i +
+1``).  So the streaming state of a key is one small row: how many qualifying
+records it has seen and the order value of the last one.  That row is all a
+restarted job needs, and it lets the operator drop records replayed by the
+source (their order value is not past the last one seen).
+
+The operator is ``applyInPandasWithState`` in append mode: each micro-batch
+brings a key's new records (sorted here, since a micro-batch has no order),
+and emits them numbered after the key's previous count.  Records of one key
+must arrive in order across micro-batches, as a broker queue delivers them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+POS = "pos"
+
+
+def assign_positions(sdf: DataFrame, key_cols: list[str], order_cols: list[str],
+                     carry_cols: list[str], pos_col: str = POS) -> DataFrame:
+    """Number each key's records ``1, 2, ...`` in ``order_cols`` order, across
+    micro-batches and restarts.
+
+    ``order_cols`` must be numeric (derive a number from a timestamp first).
+    Rows equal in ``order_cols`` are copies and count once.  Output: key,
+    order and carried columns plus ``pos_col``; append mode.
+    """
+    fields = {f.name: f for f in sdf.schema.fields}
+    cols = list(dict.fromkeys([*key_cols, *order_cols, *carry_cols]))
+    out_schema = T.StructType([T.StructField(c, fields[c].dataType) for c in cols]
+                              + [T.StructField(pos_col, T.LongType())])
+    state_schema = T.StructType([T.StructField("count", T.LongType())]
+                                + [T.StructField(f"last_{c}", fields[c].dataType) for c in order_cols])
+    order = list(order_cols)
+
+    def step(key, chunks, state):
+        import pandas as pd
+
+        frames = [c for c in chunks if len(c)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(order)
+        count = 0
+        if state.exists:
+            saved = state.get
+            count = int(saved[0])
+            last = list(saved[1:])
+            later = pd.Series(False, index=pdf.index)
+            tied = pd.Series(True, index=pdf.index)
+            for c, v in zip(order, last):
+                later = later | (tied & (pdf[c] > v))
+                tied = tied & (pdf[c] == v)
+            pdf = pdf[later]
+        if pdf.empty:
+            return
+        pdf = pdf[cols].copy()
+        pdf[pos_col] = range(count + 1, count + 1 + len(pdf))
+        tail = pdf.iloc[-1]
+        state.update((count + len(pdf), *[tail[c].item() if hasattr(tail[c], "item") else tail[c]
+                                          for c in order]))
+        yield pdf
+
+    return (sdf.select(*cols)
+               .groupBy(*key_cols)
+               .applyInPandasWithState(step, out_schema, state_schema, "append",
+                                       GroupStateTimeout.NoTimeout))
