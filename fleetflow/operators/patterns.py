@@ -12,7 +12,9 @@ Three output shapes are offered:
   ``n_matches``.  Linear in the input; the form alarms are sent in.
 * :func:`expand_first_events` -- one row per match taken from its first record,
   duplicates kept (``n_matches`` copies of each record).
-* :func:`enumerate_matches` -- one row per match with its first and last record.
+* :func:`enumerate_matches` -- one row per match with its first and last record,
+  generated from pairs of position blocks so that the quadratic output is
+  never shuffled.
 
 The counting goes through :func:`fleetflow.operators.ranking.rank_within_key`,
 so a key that holds a large share of all records is still split across tasks.
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 
 from fleetflow.operators.ranking import rank_within_key
 
+# Consecutive positions of a key gathered into one array when matches are
+# enumerated; a pair of blocks explodes into at most this many squared rows.
+MATCH_BLOCK = 512
+
 
 def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column,
                  bucket: Column, *, n_col: str = "n_matches", keep_rank: bool = False) -> DataFrame:
@@ -43,32 +49,51 @@ def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond
     return out.drop("_ff_i", "_ff_k")
 
 
-def expand_first_events(counted: DataFrame, cols: list[str], n_col: str = "n_matches") -> DataFrame:
+def spread(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Spread rows evenly over all cores before a step whose output is much
+    larger than its input, so that a busy key's share is not generated by one
+    task.  The count is fixed, so adaptive coalescing leaves it alone."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in cols])
+
+
+def expand_first_events(counted: DataFrame, cols: list[str], n_col: str = "n_matches",
+                        spread_by: list[str] | None = None) -> DataFrame:
     """One row per match, taken from the match's first record; the i-th record of
     k appears ``k - i + 1`` times.  The output size is the number of matches."""
-    return (counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col(n_col))).alias("_ff_rep"))
-                   .drop("_ff_rep"))
+    wide = spread(counted, spread_by or cols)
+    return (wide.select(*cols, F.explode(F.sequence(F.lit(1), F.col(n_col))).alias("_ff_rep"))
+                .drop("_ff_rep"))
 
 
 def enumerate_matches(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column,
-                      bucket: Column, id_col: str, carry: list[str]) -> DataFrame:
+                      bucket: Column, id_col: str, carry: list[str],
+                      block_size: int = MATCH_BLOCK) -> DataFrame:
     """One row per match qi..qj: key, ``first_<id>``, ``last_<id>``, ``length``
     and ``first_<c>`` for each carried column.
 
-    Each first record qi is expanded to the positions j = i..k it can end at,
-    then joined to the record at (key, j), a unique key, to fetch qj.  Work is
-    linear in the number of matches.
+    The output is quadratic in a key's qualifying records, so it is generated
+    where it lands rather than shuffled: each key's records are cut into
+    blocks of ``block_size`` consecutive positions (one small array per
+    block), every block is paired with itself and each later block of its
+    key, and each pair is exploded into its matches.  Only the blocks cross
+    the network; a busy key's block pairs spread over many tasks.
     """
     counted = match_counts(df, key_cols, order_cols, cond, bucket, keep_rank=True)
-    firsts = counted.select(
-        *key_cols,
-        F.col(id_col).alias(f"first_{id_col}"),
-        *[F.col(c).alias(f"first_{c}") for c in carry],
-        F.col("match_pos").alias("_ff_i"),
-        F.explode(F.sequence(F.col("match_pos"), F.col("match_total"))).alias("_ff_j"),
-    )
-    lasts = counted.select(*key_cols, F.col("match_pos").alias("_ff_j"),
-                           F.col(id_col).alias(f"last_{id_col}"))
-    return (firsts.join(lasts, on=[*key_cols, "_ff_j"], how="inner")
-                  .withColumn("length", (F.col("_ff_j") - F.col("_ff_i") + 1).cast("long"))
-                  .drop("_ff_i", "_ff_j"))
+    item = F.struct(F.col("match_pos").alias("p"), F.col(id_col).alias("id"),
+                    *[F.col(c).alias(f"c{n}") for n, c in enumerate(carry)])
+    blocks = (counted.withColumn("_ff_blk", F.floor((F.col("match_pos") - 1) / F.lit(block_size)))
+                     .withColumn("_ff_nblk", F.floor((F.col("match_total") - 1) / F.lit(block_size)))
+                     .groupBy(*key_cols, "_ff_blk", "_ff_nblk")
+                     .agg(F.collect_list(item).alias("_ff_items")))
+    firsts = blocks.select(*key_cols, F.col("_ff_blk").alias("_ff_ablk"), F.col("_ff_items").alias("_ff_a"),
+                           F.explode(F.sequence(F.col("_ff_blk"), F.col("_ff_nblk"))).alias("_ff_blk"))
+    lasts = blocks.select(*key_cols, "_ff_blk", F.col("_ff_items").alias("_ff_b"))
+    pairs = spread(firsts.join(lasts, on=[*key_cols, "_ff_blk"], how="inner"), [*key_cols, "_ff_ablk", "_ff_blk"])
+    a, b = F.col("_ff_x"), F.col("_ff_y")
+    return (pairs.select(*key_cols, F.explode("_ff_a").alias("_ff_x"), "_ff_b")
+                 .select(*key_cols, "_ff_x", F.explode("_ff_b").alias("_ff_y"))
+                 .where(a["p"] <= b["p"])
+                 .select(*key_cols, a["id"].alias(f"first_{id_col}"),
+                         *[a[f"c{n}"].alias(f"first_{c}") for n, c in enumerate(carry)],
+                         b["id"].alias(f"last_{id_col}"),
+                         (b["p"] - a["p"] + 1).cast("long").alias("length")))
