@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast on the strength of a row count.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast when a count shows it has at most
+    ``max_rows`` rows; otherwise leave the choice to the planner (a shuffle
+    join, with adaptive skew splitting).
+
+    For sides derived from small tables, whose size estimate after windows
+    and joins says little; the count runs one small job.
+    """
+    return F.broadcast(side) if side.count() <= max_rows else side
