@@ -73,12 +73,11 @@ def decoded_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_provinces(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """``msg_id, id, province`` for every address with a province; addresses
-    that are null or blank are set aside (written to ``quarantine`` when
-    given, with their reason)."""
+    that are null or blank are set aside with their reason in ``quarantine``."""
     decoded = msg.decode_messages(_topic(spark, tables_dir, ADDRESS_TOPIC), "id", "address", keep=["msg_id"])
     judged = msg.extract_province(decoded)
-    if quarantine is not None:
-        msg.rejected(judged).select("msg_id", "id", "address", msg.REJECT).write.mode("overwrite").parquet(quarantine)
+    msg.rejected(judged).select("msg_id", "id", "address", msg.REJECT) \
+        .write.mode("overwrite").parquet(quarantine or output_root(spark, "province-quarantine"))
     return msg.accepted(judged).select("msg_id", "id", "province")
 
 
@@ -95,11 +94,10 @@ SELECT msg_id, 'mqTest' AS out_topic, '' AS out_tag FROM queue_messages WHERE to
 
 def outbound_check(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Messages fit to send: null tag and key become ``''``; a null topic,
-    else a null body, sets the message aside with its reason."""
+    else a null body, sets the message aside with its reason in ``quarantine``."""
     m = tables.queue_messages(spark, tables_dir).select("msg_id", "topic", "tag", "msg_key", "body")
     judged = msg.validate_messages(m)
-    if quarantine is not None:
-        msg.rejected(judged).write.mode("overwrite").parquet(quarantine)
+    msg.rejected(judged).write.mode("overwrite").parquet(quarantine or output_root(spark, "outbound-quarantine"))
     return msg.accepted(judged).select("msg_id", "topic", "tag", "msg_key", "body")
 
 
@@ -183,15 +181,20 @@ def relay_provinces(messages: DataFrame, topic: str = PROVINCE_TOPIC,
 
 
 def province_relay(spark: SparkSession, tables_dir: str, expr: str = "*",
-                   target: str | None = None) -> DataFrame:
+                   target: str | None = None, batch_id: int = 0) -> DataFrame:
     """Relay the address topic (tags subscribed by ``expr``) to the province
     topic: messages with a province are written to the message store, the
-    others to its quarantine; returns the relayed messages as read back."""
+    others to its quarantine; returns the relayed messages as read back.
+
+    Both writes replace what an earlier run of the same ``batch_id`` wrote,
+    so a rerun after a failure neither loses nor repeats messages.
+    """
     out = target or output_root(spark, "province-relay")
     m = msg.tag_filter(_topic(spark, tables_dir, ADDRESS_TOPIC), expr)
     relayed = relay_provinces(m)
     msg.rejected(relayed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages")
+    write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages",
+                   batch_id=batch_id)
     return read_messages(spark, f"{out}/messages", PROVINCE_MESSAGE)
 
 

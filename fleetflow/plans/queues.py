@@ -94,15 +94,24 @@ WHERE m.topic = 'addresses' AND m.queue_offset >= s.start_offset
 
 
 def next_positions(spark: SparkSession, tables_dir: str, group: str = RELAY_GROUP,
-                   topic: str = ADDRESS_TOPIC) -> DataFrame:
+                   topic: str = ADDRESS_TOPIC, target: str | None = None) -> DataFrame:
     """``queue_id, next_offset`` after consuming the unread messages, merged with
-    the group's saved snapshots; where they disagree the largest wins."""
+    the group's saved snapshots; where they disagree the largest wins.
+
+    The positions are saved to ``target`` as ``saved`` rows of the group, in
+    the layout of the positions table, for the next incremental run.
+    """
     messages = tables.queue_messages(spark, tables_dir)
     positions = tables.queue_positions(spark, tables_dir)
     consumed = q.queue_resume(messages, positions, group, topic, q.EARLIEST)
     previous = positions.where((F.col("group_name") == group) & (F.col("topic") == topic)
                                & (F.col("kind") == "saved"))
-    return q.queue_progress(consumed, previous).select("queue_id", "next_offset")
+    progress = q.queue_progress(consumed, previous)
+    out = target or output_root(spark, "queue-progress")
+    progress.select(F.lit(group).alias("group_name"), "topic", "queue_id", F.lit("saved").alias("kind"),
+                    "next_offset", F.current_timestamp().alias("recorded_at")) \
+        .write.mode("overwrite").parquet(out)
+    return spark.read.schema(SAVED_POSITION).parquet(out).select("queue_id", "next_offset")
 
 
 QUEUE_PROGRESS_SQL = f"""
