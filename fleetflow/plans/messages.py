@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from fleetflow.functions.time import utc_instant
 from fleetflow.operators import messages as msg
 from fleetflow.session import output_root
+from fleetflow.sinks.batches import write_batch
 from fleetflow.sinks.message_store import read_messages, write_messages
 from fleetflow.sources import tables
 from fleetflow.sources.queues import queue_scan
@@ -77,7 +78,7 @@ def address_provinces(spark: SparkSession, tables_dir: str, quarantine: str | No
     decoded = msg.decode_messages(_topic(spark, tables_dir, ADDRESS_TOPIC), "id", "address", keep=["msg_id"])
     judged = msg.extract_province(decoded)
     msg.rejected(judged).select("msg_id", "id", "address", msg.REJECT) \
-        .write.mode("overwrite").parquet(quarantine or output_root(spark, "province-quarantine"))
+        .write.parquet(quarantine or output_root(spark, "province-quarantine"))
     return msg.accepted(judged).select("msg_id", "id", "province")
 
 
@@ -97,7 +98,7 @@ def outbound_check(spark: SparkSession, tables_dir: str, quarantine: str | None
     else a null body, sets the message aside with its reason in ``quarantine``."""
     m = tables.queue_messages(spark, tables_dir).select("msg_id", "topic", "tag", "msg_key", "body")
     judged = msg.validate_messages(m)
-    msg.rejected(judged).write.mode("overwrite").parquet(quarantine or output_root(spark, "outbound-quarantine"))
+    msg.rejected(judged).write.parquet(quarantine or output_root(spark, "outbound-quarantine"))
     return msg.accepted(judged).select("msg_id", "topic", "tag", "msg_key", "body")
 
 
@@ -192,7 +193,7 @@ def province_relay(spark: SparkSession, tables_dir: str, expr: str = "*",
     out = target or output_root(spark, "province-relay")
     m = msg.tag_filter(_topic(spark, tables_dir, ADDRESS_TOPIC), expr)
     relayed = relay_provinces(m)
-    msg.rejected(relayed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_batch(msg.rejected(relayed), f"{out}/quarantine", batch_id)
     write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages",
                    batch_id=batch_id)
     return read_messages(spark, f"{out}/messages", PROVINCE_MESSAGE)

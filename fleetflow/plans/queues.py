@@ -110,7 +110,7 @@ def next_positions(spark: SparkSession, tables_dir: str, group: str = RELAY_GROU
     out = target or output_root(spark, "queue-progress")
     progress.select(F.lit(group).alias("group_name"), "topic", "queue_id", F.lit("saved").alias("kind"),
                     "next_offset", F.current_timestamp().alias("recorded_at")) \
-        .write.mode("overwrite").parquet(out)
+        .write.parquet(out)
     return spark.read.schema(SAVED_POSITION).parquet(out).select("queue_id", "next_offset")
 
 

@@ -49,7 +49,7 @@ def typed_reports(records: DataFrame) -> DataFrame:
 
 def write_typed_reports(records: DataFrame, path: str) -> None:
     """Write the typed report table and its quarantine in one pass."""
-    typed_reports(records).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    typed_reports(records).write.partitionBy("outcome").parquet(path)
 
 
 def read_typed_reports(spark: SparkSession, path: str, outcome: str = ACCEPTED) -> DataFrame:

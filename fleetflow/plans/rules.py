@@ -59,11 +59,11 @@ def rule_table_sync(spark: SparkSession, tables_dir: str, target: str | None = N
     """
     out = target or output_root(spark, "rule-sync")
     rules, changes = tables.rule_table(spark, tables_dir), tables.rule_changes(spark, tables_dir)
-    r.rules_after(rules, changes).write.mode("overwrite").parquet(f"{out}/rules")
+    r.rules_after(rules, changes).write.parquet(f"{out}/rules")
     outcomes = r.replay_changes(rules, changes)
-    outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+    outcomes.write.parquet(f"{out}/outcomes")
     done = spark.read.parquet(f"{out}/outcomes")
-    r.affected_counts(done).write.mode("overwrite").parquet(f"{out}/affected")
+    r.affected_counts(done).write.parquet(f"{out}/affected")
     done.where(F.col("affected") == 0).select("change_id", "op", "id", "threshold", "changed_at") \
-        .write.mode("overwrite").parquet(f"{out}/no_effect")
+        .write.parquet(f"{out}/no_effect")
     return spark.read.parquet(f"{out}/rules").select("id", "threshold")

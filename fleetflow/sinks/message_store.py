@@ -10,10 +10,9 @@ overwrite), so a rerun of a batch after a failure never duplicates messages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH_COL = "batch_id"
+from fleetflow.sinks.batches import write_batch
 
 
 def write_messages(messages: DataFrame, path: str, mode: str = "append",
@@ -21,10 +20,8 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append",
     """Append messages under ``path/topic=<topic>/`` (and ``batch_id=<n>/``)."""
     if batch_id is None:
         messages.write.mode(mode).partitionBy("topic").parquet(path)
-        return
-    (messages.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("topic", BATCH_COL).parquet(path))
+    else:
+        write_batch(messages, path, batch_id, ["topic"])
 
 
 def read_messages(spark: SparkSession, path: str, schema: T.StructType,

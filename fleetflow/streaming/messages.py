@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetflow.operators import messages as msg
 from fleetflow.plans.messages import ADDRESS_TOPIC, relay_provinces
 from fleetflow.sources.queues import queue_scan
-from fleetflow.streaming.alarms import _file_sink
+from fleetflow.sinks.streams import file_sink
 
 RELAY_CHECKPOINT_INTERVAL = "3 seconds"
 
@@ -39,8 +39,8 @@ def province_relay_stream(messages: DataFrame, out: str, checkpoint: str,
     relayed = relay_provinces(queue_scan(messages, ADDRESS_TOPIC))
     good = msg.accepted(relayed).select(*RELAYED.fieldNames())
     bad = msg.rejected(relayed)
-    return [_file_sink(good, f"{out}/messages", f"{checkpoint}/messages", trigger, ["topic"]),
-            _file_sink(bad, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger)]
+    return [file_sink(good, f"{out}/messages", f"{checkpoint}/messages", trigger, ["topic"]),
+            file_sink(bad, f"{out}/quarantine", f"{checkpoint}/quarantine", trigger)]
 
 
 def province_relay_results(spark: SparkSession, out: str) -> DataFrame:
@@ -58,7 +58,7 @@ def queue_scan_stream(messages: DataFrame, topic: str, out: str, checkpoint: str
     for a broker source); the checkpoint holds the positions read.
     """
     scanned = queue_scan(messages, topic, SCANNED.fieldNames())
-    return _file_sink(scanned, f"{out}/messages", checkpoint, trigger)
+    return file_sink(scanned, f"{out}/messages", checkpoint, trigger)
 
 
 def queue_scan_results(spark: SparkSession, out: str) -> DataFrame:

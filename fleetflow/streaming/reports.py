@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetflow.operators import messages as msg
 from fleetflow.operators.reports import ingest_device_reports
 from fleetflow.plans.reports import ACCEPTED, REJECTED, TYPED_REPORT
-from fleetflow.streaming.alarms import _file_sink
+from fleetflow.sinks.streams import file_sink
 from fleetflow.streaming.positions import POS, assign_positions
 
 
@@ -26,7 +26,7 @@ def device_report_ingest_stream(records: DataFrame, out: str, checkpoint: str,
                              ["kafka_partition"], ["kafka_offset"], ["kafka_ts", "value"]).drop(POS)
     typed = ingest_device_reports(fresh, keep=["kafka_partition", "kafka_offset", "kafka_ts"])
     outcome = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    return _file_sink(typed.withColumn("outcome", outcome), f"{out}/reports", checkpoint, trigger, ["outcome"])
+    return file_sink(typed.withColumn("outcome", outcome), f"{out}/reports", checkpoint, trigger, ["outcome"])
 
 
 def ingested_reports(spark: SparkSession, out: str, outcome: str = ACCEPTED) -> DataFrame:
