@@ -232,3 +232,25 @@ def test_case_class_lines(spark):
     df = spark.createDataFrame([("1", None, 0.0, 1.5, "17", float("nan"))],
                                "imei string, id string, lat double, lng double, time string, speed double")
     assert archive_line(df).collect()[0].line == "dynamicMessage(1,null,0.0,1.5,17,NaN)"
+
+
+def test_table_apply_changes(spark):
+    from fleetflow.operators.changes import table_apply_changes
+    table = spark.createDataFrame([("001", 60.0), ("002", 70.0)], "id string, threshold double")
+    changes = spark.createDataFrame([(1, "update", "001", 65.0), (2, "delete", "002", None),
+                                     (3, "insert", "003", 80.0), (4, "update", "009", 90.0)],
+                                    "change_id long, op string, id string, threshold double")
+    after, counts = table_apply_changes(table, changes, "id", "threshold")
+    assert sorted(map(tuple, after.collect())) == [("001", 65.0), ("003", 80.0)]
+    assert sum(x.affected for x in counts.collect()) == 3
+
+
+def test_generated_keys_follow_the_largest(spark):
+    from fleetflow.sinks.tables import next_keys
+    table = spark.createDataFrame([(1,), (3,), (2,)], "device_key long")
+    rows = spark.createDataFrame([("b", 20), ("a", 10)], "imei string, first_seq long")
+    keyed = next_keys(rows, table, "device_key", ["first_seq"], value_bucket("first_seq", 4))
+    assert sorted((x.device_key, x.imei) for x in keyed.collect()) == [(4, "a"), (5, "b")]
+    empty = spark.createDataFrame([], "device_key long")
+    assert sorted(x.device_key for x in next_keys(rows, empty, "device_key", ["first_seq"],
+                                                  value_bucket("first_seq", 4)).collect()) == [1, 2]
