@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``side`` for broadcast when a count shows it has at most
-    ``max_rows`` rows; otherwise leave the choice to the planner (a shuffle
-    join, with adaptive skew splitting).
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound_by: list[DataFrame] | None = None) -> DataFrame:
+    """Mark ``side`` for broadcast when it has at most ``max_rows`` rows;
+    otherwise leave the choice to the planner (a shuffle join, with adaptive
+    skew splitting).
 
     For sides derived from small tables, whose size estimate after windows
-    and joins says little; the count runs one small job.
+    and joins says little.  ``bound_by`` names inputs whose row counts add up
+    to an upper bound of the side's rows; counting them (from Parquet footers)
+    is cheaper than computing the side.  Without it the side itself is counted.
     """
-    return F.broadcast(side) if side.count() <= max_rows else side
+    rows = sum(t.count() for t in bound_by) if bound_by else side.count()
+    return F.broadcast(side) if rows <= max_rows else side

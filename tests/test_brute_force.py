@@ -1,6 +1,6 @@
 """Jobs without SQL, against plain-Python versions written from their definitions.
 
-Each reference reads the stored tables with pyarrow and walks the rows one by
+Each check reads the stored tables with pyarrow and walks the rows one by
 one (JSON with the ``json`` module, UTF-8 with Python's decoder, the rule log
 replayed change by change), so it shares no code with the Spark jobs.
 """

@@ -254,3 +254,16 @@ def test_generated_keys_follow_the_largest(spark):
     empty = spark.createDataFrame([], "device_key long")
     assert sorted(x.device_key for x in next_keys(rows, empty, "device_key", ["first_seq"],
                                                   value_bucket("first_seq", 4)).collect()) == [1, 2]
+
+
+def test_broker_records_and_modes(spark):
+    from fleetflow.sinks.broker import as_kafka_records, producer_options
+    m = spark.createDataFrame([("t", "alarmMessage: ", "A 130.0", 5)],
+                              "topic string, msg_key string, body string, delay_level int")
+    rec = as_kafka_records(m).collect()[0]
+    assert rec.topic == "t" and bytes(rec.key) == b"alarmMessage: " and bytes(rec.value) == b"A 130.0"
+    assert bytes(rec.headers[0].value) == b"5"
+    assert producer_options("sync")["kafka.acks"] == "all"
+    assert producer_options("batched", batch_size=1000)["kafka.linger.ms"] != "0"
+    with pytest.raises(ValueError):
+        producer_options("carrier-pigeon")
