@@ -73,6 +73,8 @@ def pandas_table(tables_dir: str, name: str):
 def normal_rows(pdf) -> list[tuple]:
     """Rows as sorted tuples, with timestamps as naive UTC, NaN spelled out and
     byte buffers as bytes, so that frames from Spark and DuckDB compare."""
+    import datetime
+
     import pandas as pd
     df = pdf.copy()
     for c in df.columns:
@@ -84,6 +86,8 @@ def normal_rows(pdf) -> list[tuple]:
     df = df.astype(object).where(pd.notna(df), None)
 
     def cell(v):
+        if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+            return pd.Timestamp(v)
         if isinstance(v, (bytearray, memoryview)):
             return bytes(v)
         if isinstance(v, float) and v != v:
