@@ -22,6 +22,8 @@ so a key that holds a large share of all records is still split across tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ MATCH_BLOCK = 512
 
 
 def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column,
-                 bucket: Column, *, n_col: str = "n_matches", keep_rank: bool = False) -> DataFrame:
+                 bucket: Column, *, n_col: str = "n_matches", keep_rank: bool = False,
+                 reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Qualifying records (copies counted once) with ``n_matches = k - i + 1``.
 
     Rows with a null key never match.  The condition is applied before the
@@ -42,7 +45,7 @@ def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond
     q = df.where(cond)
     for k in key_cols:
         q = q.where(F.col(k).isNotNull())
-    ranked = rank_within_key(q, key_cols, order_cols, bucket, pos_col="_ff_i", total_col="_ff_k")
+    ranked = rank_within_key(q, key_cols, order_cols, bucket, pos_col="_ff_i", total_col="_ff_k", reuse=reuse)
     out = ranked.withColumn(n_col, (F.col("_ff_k") - F.col("_ff_i") + 1).cast("long"))
     if keep_rank:
         return out.withColumnRenamed("_ff_i", "match_pos").withColumnRenamed("_ff_k", "match_total")

@@ -18,6 +18,8 @@ Rows whose order columns are all equal are copies of one record; with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,13 +50,17 @@ def time_bucket(c: Column | str, width_micros: int = TIME_BUCKET_MICROS) -> Colu
 
 def rank_within_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
                     bucket: Column, *, drop_copies: bool = True,
-                    pos_col: str = "pos", total_col: str = "total") -> DataFrame:
+                    pos_col: str = "pos", total_col: str = "total",
+                    reuse: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``pos`` (1-based position in ``order_cols`` order within the key) and
     ``total`` (rows in the key).
 
     ``bucket`` must not decrease along ``order_cols`` (a bucket of the leading
     order column).  Key columns must be non-null; ``key_cols=[]`` ranks the
     whole DataFrame, with the running total taken over the bucket summary only.
+
+    The bucketed rows are read twice (rows and counts); ``reuse`` (such as
+    :class:`fleetflow.operators.reuse.Reused`) may keep them between the reads.
     """
     keys = list(key_cols)
     parts = keys + [_B]
@@ -69,6 +75,8 @@ def rank_within_key(df: DataFrame, key_cols: list[str], order_cols: list[str],
     else:
         x = x.withColumn(_LOCAL, F.row_number().over(w))
 
+    if reuse is not None:
+        x = reuse(x)
     per_bucket = x.groupBy(*parts).agg(F.max(_LOCAL).alias(_CNT))
     by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
     running = by_key.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
