@@ -10,7 +10,9 @@ source (their order value is not past the last one seen).
 The operator is ``applyInPandasWithState`` in append mode: each micro-batch
 brings a key's new records (sorted here, since a micro-batch has no order),
 and emits them numbered after the key's previous count.  Records of one key
-must arrive in order across micro-batches, as a broker queue delivers them.
+must arrive in order across micro-batches, as a broker queue delivers them;
+a record equal to the last one seen is a copy and counts once, and one that
+arrives behind it is emitted with a null position rather than dropped.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ def assign_positions(sdf: DataFrame, key_cols: list[str], order_cols: list[str],
 
     ``order_cols`` must be numeric (derive a number from a timestamp first).
     Rows equal in ``order_cols`` are copies and count once.  Output: key,
-    order and carried columns plus ``pos_col``; append mode.
+    order and carried columns plus ``pos_col`` (null for a late record);
+    append mode.
     """
     fields = {f.name: f for f in sdf.schema.fields}
     cols = list(dict.fromkeys([*key_cols, *order_cols, *carry_cols]))
@@ -48,6 +51,7 @@ def assign_positions(sdf: DataFrame, key_cols: list[str], order_cols: list[str],
         pdf = pd.concat(frames, ignore_index=True)
         pdf = pdf.sort_values(order, kind="mergesort").drop_duplicates(order)
         count = 0
+        late = pdf.iloc[0:0]
         if state.exists:
             saved = state.get
             count = int(saved[0])
@@ -57,7 +61,13 @@ def assign_positions(sdf: DataFrame, key_cols: list[str], order_cols: list[str],
             for c, v in zip(order, last):
                 later = later | (tied & (pdf[c] > v))
                 tied = tied & (pdf[c] == v)
+            late = pdf[~later & ~tied]
             pdf = pdf[later]
+        if len(late):
+            # Behind the key's last position: kept visible, without a position.
+            late = late[cols].copy()
+            late[pos_col] = None
+            yield late
         if pdf.empty:
             return
         pdf = pdf[cols].copy()

@@ -22,8 +22,10 @@ from fleetflow.streaming.positions import POS, assign_positions
 def device_report_ingest_stream(records: DataFrame, out: str, checkpoint: str,
                                 trigger: str = "10 seconds") -> StreamingQuery:
     """Type every new report once into ``out/reports`` (outcome accepted or rejected)."""
-    fresh = assign_positions(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"),
-                             ["kafka_partition"], ["kafka_offset"], ["kafka_ts", "value"]).drop(POS)
+    numbered = assign_positions(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"),
+                                ["kafka_partition"], ["kafka_offset"], ["kafka_ts", "value"])
+    # A record behind its partition's last offset was already typed: a copy.
+    fresh = numbered.where(F.col(POS).isNotNull()).drop(POS)
     typed = ingest_device_reports(fresh, keep=["kafka_partition", "kafka_offset", "kafka_ts"])
     outcome = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     return file_sink(typed.withColumn("outcome", outcome), f"{out}/reports", checkpoint, trigger, ["outcome"])
