@@ -10,12 +10,18 @@ from pyspark.sql import SparkSession
 
 # Settings every fleetflow job assumes.  AQE re-plans joins and shuffles from
 # runtime sizes and splits skewed join partitions; UTC keeps instants stable.
+# Streaming state (one small row per device, for millions of devices) lives
+# in RocksDB with changelog checkpoints, so a micro-batch commits only what
+# changed rather than a snapshot of every key.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
