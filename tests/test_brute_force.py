@@ -384,3 +384,12 @@ def test_incremental_relay_run(spark, tables_dir, tmp_path):
     again = queues.incremental_relay(spark, spark.read.parquet(f"{tables_dir}/queue_messages.parquet"),
                                      positions, str(tmp_path / "run2"))
     assert again.count() == 0
+
+
+def test_queue_write_twice_does_not_duplicate(spark, tables_dir, tmp_path):
+    target = str(tmp_path / "store")
+    first = messages.write_validated(spark, tables_dir, target, batch_id=7).count()
+    again = messages.write_validated(spark, tables_dir, target, batch_id=7)
+    assert again.count() == first == again.select("msg_id").distinct().count()
+    m = pandas_table(tables_dir, "queue_messages")
+    assert first == int(m.body.notna().sum())
