@@ -65,7 +65,38 @@ DEVICE_REPORT_RECORD = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Consumer position of a group on one queue; an offset is the next to read.
+QUEUE_POSITION = T.StructType([
+    T.StructField("group_name", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("queue_id", T.IntegerType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("recorded_at", T.TimestampType()),
+])
+
+# Speed rule of a project.
 RULE = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("threshold", T.DoubleType()),
 ])
+
+# One edit of the rule table.
+RULE_CHANGE = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("threshold", T.DoubleType()),
+    T.StructField("changed_at", T.TimestampType()),
+])
+
+# Device master row.
+DEVICE = T.StructType([
+    T.StructField("device_key", T.LongType()),
+    T.StructField("imei", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("user_parent_id", T.StringType()),
+    T.StructField("mc_type", T.StringType()),
+    T.StructField("registered_at", T.TimestampType()),
+])

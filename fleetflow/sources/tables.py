@@ -1,8 +1,14 @@
-"""Stored tables: one Parquet dataset per table under a tables folder."""
+"""Stored tables: one Parquet dataset per table under a tables folder.
+
+Each table is read with its explicit schema, so no file is opened to infer
+one and a column whose type drifts fails the read instead of the job's logic.
+Catalyst prunes columns and pushes filters into every scan.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from fleetflow import schemas
 
@@ -11,37 +17,34 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(tables_dir, name))
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "speed_readings")
+    return read_table(spark, tables_dir, "speed_readings", schemas.READING)
 
 
 def device_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "device_reports")
+    return read_table(spark, tables_dir, "device_reports", schemas.DEVICE_REPORT_RECORD)
 
 
 def queue_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "queue_messages")
+    return read_table(spark, tables_dir, "queue_messages", schemas.QUEUE_MESSAGE)
 
 
 def queue_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "queue_positions")
+    return read_table(spark, tables_dir, "queue_positions", schemas.QUEUE_POSITION)
 
 
 def rule_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_mapping")
+    return read_table(spark, tables_dir, "event_mapping", schemas.RULE)
 
 
 def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rule_changes")
+    return read_table(spark, tables_dir, "rule_changes", schemas.RULE_CHANGE)
 
 
 def device_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "device_registry")
-
-
-READING_SCHEMA = schemas.READING
+    return read_table(spark, tables_dir, "device_registry", schemas.DEVICE)
