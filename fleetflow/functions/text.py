@@ -71,3 +71,11 @@ def case_class_line(label: str, fields: list[Column]) -> Column:
     case class prints as."""
     parts = [F.coalesce(f, F.lit("null")) for f in fields]
     return F.concat(F.lit(label + "("), F.concat_ws(",", *parts), F.lit(")"))
+
+
+def alarm_line(imei: Column | str = "imei", speed: Column | str = "speed",
+               label: str = "alarmMessage") -> Column:
+    """The printed form of an alarm, ``alarmMessage(imei,speed)``, the speed in
+    shortest round-trip form and nulls spelled ``null``."""
+    i = F.col(imei) if isinstance(imei, str) else imei
+    return case_class_line(label, [i, double_text(speed)])
