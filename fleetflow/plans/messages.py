@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fleetflow.functions.time import utc_instant
 from fleetflow.operators import messages as msg
+from fleetflow.operators.reuse import Reused
 from fleetflow.session import output_root
 from fleetflow.sinks.batches import write_batch
 from fleetflow.sinks.message_store import read_messages, write_messages
@@ -192,10 +193,11 @@ def province_relay(spark: SparkSession, tables_dir: str, expr: str = "*",
     """
     out = target or output_root(spark, "province-relay")
     m = msg.tag_filter(_topic(spark, tables_dir, ADDRESS_TOPIC), expr)
-    relayed = relay_provinces(m)
-    write_batch(msg.rejected(relayed), f"{out}/quarantine", batch_id)
-    write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages",
-                   batch_id=batch_id)
+    with Reused() as reuse:
+        relayed = reuse(relay_provinces(m))
+        write_batch(msg.rejected(relayed), f"{out}/quarantine", batch_id)
+        write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages",
+                       batch_id=batch_id)
     return read_messages(spark, f"{out}/messages", PROVINCE_MESSAGE)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from fleetflow.operators import messages as msg
 from fleetflow.operators import queues as q
+from fleetflow.operators.reuse import Reused
 from fleetflow.plans.messages import ADDRESS_TOPIC, PROVINCE_MESSAGE, relay_provinces
 from fleetflow.session import output_root
 from fleetflow.sinks.message_store import write_messages
@@ -156,20 +157,23 @@ def incremental_relay(spark: SparkSession, messages: DataFrame, positions: DataF
     ``out/positions`` as ``saved`` rows, ready to be passed as ``positions``
     to the next run.  Returns the relayed rows.
     """
-    unread = q.queue_resume(messages, positions, group, topic, q.LATEST)
-    relayed = relay_provinces(unread, keep=["msg_id", "queue_id", "queue_offset"])
-    msg.rejected(relayed).write.mode("append").parquet(f"{out}/quarantine")
-    write_messages(msg.accepted(relayed).select(*RELAYED_MESSAGE.fieldNames()), f"{out}/messages")
-
-    starts = q.resume_start(messages, positions, group, topic, q.LATEST)
-    read_upto = unread.groupBy("queue_id").agg((F.max("queue_offset") + 1).alias("_ff_read"))
-    recorded = F.lit(run_at).cast("timestamp") if run_at is not None else F.current_timestamp()
-    saved = (starts.join(read_upto, on="queue_id", how="left")
-                   .select(F.lit(group).alias("group_name"), F.lit(topic).alias("topic"), "queue_id",
-                           F.lit("saved").alias("kind"),
-                           F.coalesce(F.col("_ff_read"), F.col("start_offset")).cast("long").alias("next_offset"),
-                           recorded.alias("recorded_at")))
-    saved.write.mode("append").parquet(f"{out}/positions")
+    with Reused() as reuse:
+        starts = reuse(q.resume_start(messages, positions, group, topic, q.LATEST))
+        unread = reuse(messages.where(F.col("topic") == topic).join(starts, on=q.QUEUE, how="inner")
+                               .where(F.col("queue_offset") >= F.col("start_offset")))
+        relayed = relay_provinces(unread, keep=["msg_id", "queue_id", "queue_offset"])
+        msg.rejected(relayed).write.mode("append").parquet(f"{out}/quarantine")
+        write_messages(msg.accepted(relayed).select(*RELAYED_MESSAGE.fieldNames()), f"{out}/messages")
+
+        read_upto = unread.groupBy("queue_id").agg((F.max("queue_offset") + 1).alias("_ff_read"))
+        recorded = F.lit(run_at).cast("timestamp") if run_at is not None else F.current_timestamp()
+        saved = (starts.join(read_upto, on="queue_id", how="left")
+                       .select(F.lit(group).alias("group_name"), F.lit(topic).alias("topic"), "queue_id",
+                               F.lit("saved").alias("kind"),
+                               F.coalesce(F.col("_ff_read"), F.col("start_offset")).cast("long")
+                               .alias("next_offset"),
+                               recorded.alias("recorded_at")))
+        saved.write.mode("append").parquet(f"{out}/positions")
     return spark.read.schema(RELAYED_MESSAGE).parquet(f"{out}/messages").select(
         "msg_id", "queue_id", "queue_offset", "msg_key", "body")
 
