@@ -99,5 +99,6 @@ def json_object_fields(records: DataFrame, names: list[str], value_col: str = "v
 
 
 def distinct_reports(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset); rows sharing a position are copies."""
+    """One row per (partition, offset); rows sharing a position are copies,
+    so this may run after any projection of them."""
     return records.dropDuplicates(REPORT_POSITION)

@@ -40,9 +40,12 @@ TYPED_REPORT = T.StructType(
 
 
 def typed_reports(records: DataFrame) -> DataFrame:
-    """Typed reports of distinct positions, with ``reject_reason`` and ``outcome``."""
-    typed = ingest_device_reports(distinct_reports(records),
-                                  keep=["kafka_partition", "kafka_offset", "kafka_ts"])
+    """Typed reports of distinct positions, with ``reject_reason`` and ``outcome``.
+
+    Copies share their position and are identical, so they are dropped after
+    parsing: the shuffle carries typed fields, not raw JSON text.
+    """
+    typed = distinct_reports(ingest_device_reports(records, keep=["kafka_partition", "kafka_offset", "kafka_ts"]))
     outcome = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     return typed.withColumn("outcome", outcome)
 
@@ -66,9 +69,8 @@ def device_report_ingest(spark: SparkSession, tables_dir: str, target: str | Non
 
 def device_report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports that cannot be typed, one per position, with the reason."""
-    typed = ingest_device_reports(distinct_reports(tables.device_reports(spark, tables_dir).select(
-        *REPORT_POSITION, "value")))
-    return msg.rejected(typed).select(*REPORT_POSITION, msg.REJECT)
+    typed = ingest_device_reports(tables.device_reports(spark, tables_dir).select(*REPORT_POSITION, "value"))
+    return distinct_reports(msg.rejected(typed).select(*REPORT_POSITION, msg.REJECT))
 
 
 def topic_text_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,10 +89,10 @@ def route_reports_by_field(spark: SparkSession, tables_dir: str, topic_field: st
                            default_tag: str = "") -> DataFrame:
     """Topic and tag of each report taken from its own fields, with defaults
     when a field is absent or null (``''`` is kept)."""
-    records = distinct_reports(tables.device_reports(spark, tables_dir).select(*REPORT_POSITION, "value"))
+    records = tables.device_reports(spark, tables_dir).select(*REPORT_POSITION, "value")
     fields = json_object_fields(records, [topic_field, tag_field])
     routed = msg.route_by_field(fields, F.col(topic_field), default_topic, F.col(tag_field), default_tag)
-    return routed.select(*REPORT_POSITION, "topic", "tag")
+    return distinct_reports(routed.select(*REPORT_POSITION, "topic", "tag"))
 
 
 def new_report_devices(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
