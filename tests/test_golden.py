@@ -267,3 +267,12 @@ def test_broker_records_and_modes(spark):
     assert producer_options("batched", batch_size=1000)["kafka.linger.ms"] != "0"
     with pytest.raises(ValueError):
         producer_options("carrier-pigeon")
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
+    from fleetflow.__main__ import JOBS, main
+    assert main(["--list"]) == 0
+    assert "speed_alarm_job" in capsys.readouterr().out.split()
+    out = str(tmp_path / "bands")
+    assert main(["speed_band_filter", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == JOBS["speed_band_filter"](spark, sf0001).count()
