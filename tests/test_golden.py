@@ -99,6 +99,7 @@ def test_rule_log_refuses_time_going_backwards(spark):
         r.rule_history(rules, changes).collect()
 
 
+# A device report made up for the test; the variants below break it on purpose.
 REPORT = ('{"imei":"A","alarm_type":"1","lat":1.5,"lng":2.5,"create_time":"t","device_status":"s",'
           '"mc_type":"m","push_time":"p","read_status":"0","speed":"130.5","status":"1","addr":"x",'
           '"id":"001","index_name":"i","user_id":"u","user_parent_id":null,"extendedfield_3":"",'
@@ -131,6 +132,7 @@ def test_tag_filter(spark):
 
 
 def test_decoding(spark):
+    # Made-up messages; the second body is deliberately invalid UTF-8 (byte FF).
     df = message_rows(spark, [("1", "t", None, None, None), ("2", "t", None, "k", bytearray(b"a\xff"))])
     plain = {x.msg_id: x for x in msg.decode_messages(df, "key", "value", keep=["msg_id"]).collect()}
     assert plain["1"].key is None and plain["1"].value is None
