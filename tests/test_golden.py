@@ -278,3 +278,14 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "bands")
     assert main(["speed_band_filter", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["speed_band_filter"](spark, sf0001).count()
+
+
+def test_rewritten_batch_replaces_only_itself(spark, tmp_path):
+    from fleetflow.sinks.batches import write_batch
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1,), (2,)], "x long")
+    write_batch(rows, path, 0)
+    write_batch(rows, path, 1)
+    write_batch(rows.limit(1), path, 1)  # a rerun of batch 1 after a failure
+    got = sorted((x.batch_id, x.x) for x in spark.read.parquet(path).collect())
+    assert [b for b, _ in got] == [0, 0, 1]
