@@ -289,3 +289,15 @@ def test_rewritten_batch_replaces_only_itself(spark, tmp_path):
     write_batch(rows.limit(1), path, 1)  # a rerun of batch 1 after a failure
     got = sorted((x.batch_id, x.x) for x in spark.read.parquet(path).collect())
     assert [b for b, _ in got] == [0, 0, 1]
+
+
+def test_absent_fields_and_default_start_time(spark):
+    df = spark.createDataFrame([("A", "001"), (None, None)], "imei string, id string")
+    got = sorted((x.msg_key, x.body) for x in msg.encode_messages(df, "nope", "id").collect()
+                 if x.body is not None)
+    assert got == [(None, bytearray(b"001"))]
+    assert msg.encode_messages(df, "imei", None).where(F.col("body").isNotNull()).count() == 0
+    log = spark.createDataFrame([("x", 0, 3, datetime(2026, 3, 1, tzinfo=UTC))],
+                                "topic string, queue_id int, queue_offset long, store_ts timestamp")
+    # With no instant, "from a point in time" means from now: nothing stored yet, so the next offset.
+    assert q.queue_start_position(log, "timestamp").collect()[0].start_offset == 4
