@@ -301,3 +301,10 @@ def test_absent_fields_and_default_start_time(spark):
                                 "topic string, queue_id int, queue_offset long, store_ts timestamp")
     # With no instant, "from a point in time" means from now: nothing stored yet, so the next offset.
     assert q.queue_start_position(log, "timestamp").collect()[0].start_offset == 4
+
+
+def test_strict_typing_fails_on_a_bad_report(spark):
+    # "{bad" is deliberately broken JSON, made up for the test.
+    df = spark.createDataFrame([(0, 0, "{bad")], "kafka_partition int, kafka_offset long, value string")
+    with pytest.raises(Exception, match="invalid message"):
+        ingest_device_reports(df, strict=True).collect()
