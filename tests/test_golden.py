@@ -308,3 +308,15 @@ def test_strict_typing_fails_on_a_bad_report(spark):
     df = spark.createDataFrame([(0, 0, "{bad")], "kafka_partition int, kafka_offset long, value string")
     with pytest.raises(Exception, match="invalid message"):
         ingest_device_reports(df, strict=True).collect()
+
+
+def test_routing_fields_from_json(spark):
+    from fleetflow.operators.reports import json_object_fields
+    # Made-up report bodies: a number, an empty string, a missing field and a JSON null.
+    values = ['{"index_name":7,"alarm_type":""}', '{"alarm_type":"sos"}', '{"index_name":null}', "[1]"]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)],
+                               "kafka_partition int, kafka_offset long, value string")
+    fields = json_object_fields(df, ["index_name", "alarm_type"])
+    routed = msg.route_by_field(fields, F.col("index_name"), "dflt", F.col("alarm_type"), "")
+    got = sorted((x.kafka_offset, x.topic, x.tag) for x in routed.collect())
+    assert got == [(0, "7", ""), (1, "dflt", "sos"), (2, "dflt", "")]
