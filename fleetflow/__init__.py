@@ -13,6 +13,9 @@ Layout:
   sinks/      message store, text archive, console and table writers
   plans/      end-to-end batch jobs taking (spark, tables_dir)
   streaming/  Structured Streaming jobs with checkpointed state
+
+Run a batch job with ``python -m fleetflow JOB TABLES_DIR`` (``--list`` names
+the jobs).
 """
 
 __version__ = "0.1.0"
