@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetflow.llm.components import connected_components
+from fleetflow.llm.membership import divided, may_hold
 from fleetflow.llm.storage import documents, stored, typed
 from fleetflow.llm.words import long_lists, mixed, sequence_hashes, split_words, text_blocks, word_hashes
 
@@ -144,17 +145,19 @@ def linked_forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _links(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """A spanning forest of the true links within each family."""
     kind = typed(docs, "doc_id")
+    test = may_hold(docs, families.select("node"))
 
     def full_sets(batches):
         for batch in batches:
+            batch = batch.filter(pa.array(test(batch["hash"])))
             sets, done = shingle_sets(batch["text"], width), 0
             while part := list(islice(sets, SETS_AT_ONCE)):
-                yield pa.RecordBatch.from_arrays([*batch.select(["node", "family"]).slice(done, len(part)), long_lists(part)],
-                                                 names=["node", "family", "shingles"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(done, len(part)), long_lists(part)],
+                                                 names=["node", "shingles"])
                 done += len(part)
 
-    sets = stored(docs.select(F.col("doc_id").alias("node"), "text").join(families, "node").select("node", "family", "text")
-                  .mapInArrow(full_sets, f"node {kind}, family {kind}, shingles array<long>"), "family-sets")
+    sets = stored(docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash"))
+                  .mapInArrow(full_sets, f"node {kind}, shingles array<long>").join(families, "node"), "family-sets")
     # A family beyond one block is dealt into parts, and every two parts meet in one task.
     size = sets.groupBy("family").agg(F.ceil(F.greatest(F.count("*") / (BLOCK_SETS // 2), F.sum(
         F.size("shingles")) / (BLOCK_SHINGLES // 2))).cast("int").alias("parts"))
@@ -210,7 +213,9 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-copies: of each group, the one with the
     smallest ``doc_id`` stays, once."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.where("doc_id IS NULL").unionByName(kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])) \
-        .select(docs.columns)
+    groups = stored(near_duplicate_groups(docs).where("doc_id IS NOT NULL").groupBy("doc_id")
+                    .agg(F.min("kept").alias("kept"), F.count("*").alias("rows")), "groups")
+    some, others = divided(docs, groups.where("NOT kept OR rows > 1").select("doc_id"))
+    some = some.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return others.unionByName(some.where("doc_id IS NULL")) \
+        .unionByName(some.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
