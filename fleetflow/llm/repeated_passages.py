@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetflow.llm.membership import divided
 from fleetflow.llm.storage import documents, stored, typed
 from fleetflow.llm.words import (Words, joined_words, long_lists, sequence_hashes, split_words, text_blocks,
                                  window_starts, word_hashes)
@@ -126,8 +127,10 @@ def _without_repeats(docs: DataFrame, width: int, render: Callable[[bytes], obje
     marked = rows.join(originals, ["text_key", "n_words"], "left") \
         .withColumn("copied", F.coalesce(F.expr(f"n_words >= {width} AND doc_id > original"), F.lit(False)))
     anchors = stored(marked.where("NOT copied AND doc_id IS NOT NULL").select("doc_id", "anchors"), "anchors")
-    hits = _in_other_documents(anchors, "anchors").groupBy("doc_id").agg(F.collect_set("value").alias("anchors"))
-    texts = stored(docs.select("doc_id", "text").join(hits, "doc_id"), "candidates")
+    hits = stored(_in_other_documents(anchors, "anchors").groupBy("doc_id")
+                  .agg(F.collect_set("value").alias("anchors")), "hits")
+    some, _ = divided(docs.select("doc_id", "text"), hits.select("doc_id"))
+    texts = stored(some.join(hits, "doc_id"), "candidates")
     windows = stored(_candidate_windows(texts, width), "windows")
     repeats = _in_other_documents(windows, "windows").where("earliest < doc_id") \
         .groupBy("doc_id").agg(F.collect_set("value").alias("windows"))
