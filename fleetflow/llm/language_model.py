@@ -94,14 +94,33 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
         keys, counts = _summed([keys.view(np.uint64)], [counts])
         if size == 2:
             keys, counts = keys[counts > 1], counts[counts > 1]
-        levels = _level(counts)
-        return pa.table({"size": pa.array([size], pa.int32()), "keys": long_lists([keys]), "counts": long_lists([counts]),
-                         "types": long_lists([np.bincount(levels, minlength=LEVELS)]),
-                         "tokens": long_lists([np.bincount(levels, weights=counts, minlength=LEVELS).astype(np.int64)])})
+        return pa.table({"size": pa.array([size], pa.int32()), "keys": long_lists([keys]), "counts": long_lists([counts])})
 
     lists = "size int, keys array<long>, counts array<long>"
     return docs.select("text").mapInArrow(partial, f"part int, {lists}").groupBy("part", "size") \
-        .applyInArrow(whole, f"{lists}, types array<long>, tokens array<long>")
+        .applyInArrow(whole, lists)
+
+
+def _by_level(counts: DataFrame) -> tuple[dict[int, np.ndarray], dict[int, np.ndarray]]:
+    """How many different words (1) and pairs (2) have a count of each level, and their counts in total."""
+    def partial(batches):
+        types, tokens = np.zeros((3, LEVELS), np.int64), np.zeros((3, LEVELS), np.int64)
+        for batch in batches:
+            for size, count in zip(batch["size"].to_pylist(), batch["counts"], strict=True):
+                count = count.values.to_numpy()
+                types[size] += np.bincount(_level(count), minlength=LEVELS)
+                tokens[size] += np.bincount(_level(count), weights=count, minlength=LEVELS).astype(np.int64)
+        size, level = np.nonzero(types)
+        yield pa.RecordBatch.from_arrays([pa.array(size), pa.array(level), pa.array(types[size, level]),
+                                          pa.array(tokens[size, level])], names=["size", "level", "types", "tokens"])
+
+    rows = counts.select("size", "counts").mapInArrow(partial, "size long, level long, types long, tokens long") \
+        .groupBy("size", "level").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect()
+    found = {c: {1: np.zeros(LEVELS, np.int64), 2: np.zeros(LEVELS, np.int64)} for c in ("types", "tokens")}
+    for row in rows:
+        for c in found:
+            found[c][row["size"]][row["level"]] = row[c]
+    return found["types"], found["tokens"]
 
 
 class Filter:
@@ -211,10 +230,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     spark = docs.sparkSession
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = stored(_count(docs.where(training), parts), "ngrams")
-    sums = {(r["size"], r["pos"]): r for r in counts.select("size", F.posexplode(F.arrays_zip("types", "tokens")))
-            .groupBy("size", "pos").agg(F.sum("col.types").alias("types"), F.sum("col.tokens").alias("tokens")).collect()}
-    types, tokens = ({s: np.array([sums[s, i][c] if (s, i) in sums else 0 for i in range(LEVELS)]) for s in (1, 2)}
-                     for c in ("types", "tokens"))
+    types, tokens = _by_level(counts)
     total, vocabulary = int(tokens[1].sum()), int(types[1].sum())
     common_level, common, common_counts = _common(counts, types[1])
     shared = spark.sparkContext.broadcast((_build(counts, types), common, common_counts))
