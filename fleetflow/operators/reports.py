@@ -23,21 +23,30 @@ REPORT_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 _CORRUPT = "_corrupt_record"
 _J = "_report"
 
-# Every report field as text, plus the column that receives unparseable input.
-_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name, _ in DEVICE_REPORT_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
+# Every report field as text.
+_TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in DEVICE_REPORT_FIELDS])
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A plain decimal number, so that NaN, Infinity and suffixes such as 130d are text.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def parse_report_json(value: Column | str) -> Column:
     """Struct of the 22 report fields as text and ``_corrupt_record``.
 
-    Null for null, empty or blank text; ``_corrupt_record`` is set for
-    malformed or truncated text and for JSON that is not an object.
+    Null for null, empty or blank text; ``_corrupt_record`` holds text that is
+    malformed, truncated, followed by anything, or not a JSON object.  The text
+    is parsed as the only element of an array, which a lenient parse of one
+    object would not require.
     """
     col = F.col(value) if isinstance(value, str) else value
-    return F.from_json(col, _TEXT_SCHEMA,
-                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(_TEXT_SCHEMA), _STRICT_JSON)
+
+    def only(elements: Column) -> Column:
+        fine = (F.size(elements) == 1) & elements[0].isNotNull()
+        return F.struct(*[F.when(fine, elements[0][n]).alias(n) for n in _TEXT_SCHEMA.names],
+                        F.when(~F.coalesce(fine, F.lit(False)), col).alias(_CORRUPT))
+
+    return F.when(F.trim(F.translate(col, "\t\r\n", "   ")) != "", F.transform(F.array(parsed), only)[0])
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -46,11 +55,12 @@ def is_json_object(parsed: Column) -> Column:
 
 def _typed(parsed: Column, name: str, dtype: T.DataType) -> Column:
     text = parsed[name]
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     if isinstance(dtype, T.DoubleType):
-        return text.try_cast("double")
+        return number
     if isinstance(dtype, T.IntegerType):
         # Through double first so that 2026.7 truncates toward zero to 2026.
-        return text.try_cast("double").try_cast("int")
+        return number.try_cast("int")
     return text
 
 
@@ -66,6 +76,12 @@ def report_reject_reason(parsed: Column) -> Column:
     return reason
 
 
+def _parsed_once(value_col: str) -> Column:
+    """The parsed report as a generated column: filters on its fields stay
+    above it instead of parsing the text again below."""
+    return F.explode(F.array(parse_report_json(value_col))).alias(_J)
+
+
 def ingest_device_reports(records: DataFrame, value_col: str = "value",
                           keep: list[str] | None = None, strict: bool = False) -> DataFrame:
     """Typed reports: ``keep`` columns, the 22 fields and ``reject_reason``.
@@ -78,7 +94,7 @@ def ingest_device_reports(records: DataFrame, value_col: str = "value",
     fields = [_typed(parsed, n, t).alias(n) for n, t in DEVICE_REPORT_FIELDS]
     reason = report_reject_reason(parsed)
     ok = reason.isNull()
-    out = (records.select(*keep, parse_report_json(value_col).alias(_J))
+    out = (records.select(*keep, _parsed_once(value_col))
                   .select(*keep, *[F.when(ok, f).alias(n) for f, (n, _) in zip(fields, DEVICE_REPORT_FIELDS)],
                           reason.alias(REJECT)))
     return require_valid(out) if strict else out
@@ -93,7 +109,7 @@ def json_object_fields(records: DataFrame, names: list[str], value_col: str = "v
     """
     keep = list(REPORT_POSITION if keep is None else keep)
     parsed = F.col(_J)
-    return (records.select(*keep, parse_report_json(value_col).alias(_J))
+    return (records.select(*keep, _parsed_once(value_col))
                    .where(is_json_object(parsed))
                    .select(*keep, *[parsed[n].alias(n) for n in names]))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetflow.operators.ranking import value_bucket
 from fleetflow.session import output_root
-from fleetflow.sinks.tables import append_rows, next_keys
+from fleetflow.sinks.tables import append_keyed, kept, next_keys
 from fleetflow.sources import tables
 from fleetflow.sources.jdbc import run_query, scalar_query
 
@@ -55,18 +55,18 @@ def register_new_devices(spark: SparkSession, tables_dir: str, target: str | Non
 
     Devices compare by imei without surrounding white space.  Each new device
     takes its first reading's seq and project id.  The new rows are appended
-    to the registry table at ``target`` and returned as ``device_key, imei,
-    id, first_seq``.
+    to the registry table at ``target`` (without one, to a new folder) and
+    returned as ``device_key, imei, id, first_seq``.
     """
     readings = tables.readings(spark, tables_dir).select(trimmed("imei").alias("imei"), "seq", "id") \
                                                   .where(F.col("imei").isNotNull())
     first = readings.groupBy("imei").agg(F.min(F.struct("seq", "id")).alias("_ff_first"))
-    registry = tables.device_registry(spark, tables_dir)
+    registry = tables.registry_at(spark, tables_dir, target)
     known = registry.select(trimmed("imei").alias("imei"))
     new = first.join(known, on="imei", how="left_anti").select(
         "imei", F.col("_ff_first.seq").alias("first_seq"), F.col("_ff_first.id").alias("id"))
     keyed = next_keys(new, registry, "device_key", ["first_seq"], value_bucket("first_seq"))
-    result = keyed.select("device_key", "imei", "id", "first_seq")
-    out = target or output_root(spark, "device-registry")
-    append_rows(result, out)
-    return spark.read.parquet(out).select("device_key", "imei", "id", "first_seq")
+    # Written before the append, so that the keys returned are the keys stored.
+    result = kept(keyed.select("device_key", "imei", "id", "first_seq"), "new-devices")
+    append_keyed(result, registry, target or output_root(spark, "device-registry"), "device_key")
+    return result

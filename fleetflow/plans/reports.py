@@ -24,7 +24,7 @@ from fleetflow.operators.reports import (
 )
 from fleetflow.schemas import DEVICE_REPORT_FIELDS
 from fleetflow.session import output_root
-from fleetflow.sinks.tables import append_rows, next_keys
+from fleetflow.sinks.tables import append_keyed, kept, next_keys
 from fleetflow.sources import tables
 from fleetflow.sources.queues import topic_text
 
@@ -98,21 +98,21 @@ def route_reports_by_field(spark: SparkSession, tables_dir: str, topic_field: st
 def new_report_devices(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Register the imeis of accepted reports that the registry lacks.
 
-    An imei is taken exactly as sent; new ones are numbered after the
+    An imei is a JSON string, taken exactly as sent; new ones are numbered after the
     registry's largest ``device_key`` in order of their first report
     (broker time, partition, offset), appended to the registry table at
-    ``target`` and returned as ``device_key, imei``.
+    ``target`` (without one, to a new folder) and returned as ``device_key, imei``.
     """
-    records = tables.device_reports(spark, tables_dir)
+    sent = F.try_variant_get(F.try_parse_json("value"), "$.imei", "variant")
+    records = tables.device_reports(spark, tables_dir).where(F.schema_of_variant(sent) == "STRING")
     fields = json_object_fields(records.select(*REPORT_ORDER, "value"), ["imei"], keep=REPORT_ORDER)
     first = (fields.where(F.col("imei").isNotNull() & (F.col("imei") != ""))
                    .groupBy("imei")
                    .agg(F.min(F.struct(*REPORT_ORDER)).alias("_ff_first")))
-    registry = tables.device_registry(spark, tables_dir)
+    registry = tables.registry_at(spark, tables_dir, target)
     new = first.join(registry.select("imei"), on="imei", how="left_anti") \
                .select("imei", *[F.col(f"_ff_first.{c}").alias(c) for c in REPORT_ORDER])
     keyed = next_keys(new, registry, "device_key", REPORT_ORDER, time_bucket("kafka_ts"))
-    result = keyed.select("device_key", "imei")
-    out = target or output_root(spark, "device-registry")
-    append_rows(result, out)
-    return spark.read.parquet(out).select("device_key", "imei")
+    result = kept(keyed.select("device_key", "imei"), "new-devices")
+    append_keyed(result, registry, target or output_root(spark, "device-registry"), "device_key")
+    return result

@@ -9,10 +9,12 @@ numbered without gathering the rows in one task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.operators.ranking import dense_keys_after
+from fleetflow.session import scratch_path
 
 
 def next_keys(rows: DataFrame, table: DataFrame, key_col: str, order_cols: list[str],
@@ -27,6 +29,30 @@ def next_keys(rows: DataFrame, table: DataFrame, key_col: str, order_cols: list[
     return dense_keys_after(rows, order_cols, bucket, top, key_col)
 
 
+def append_keyed(rows: DataFrame, table: DataFrame, path: str, key_col: str) -> None:
+    """Append rows with generated keys to the Parquet table at ``path``.
+
+    ``rows`` take the columns of ``table``, whose schema the stored table has;
+    columns they lack are null.  If another writer has appended since the keys
+    were generated, the largest stored key has reached them and nothing is
+    written.
+    """
+    spark = rows.sparkSession
+    first = rows.agg(F.min(key_col)).first()[0]
+    if first is None:
+        return
+    try:
+        stored = spark.read.schema(table.schema).parquet(path).agg(F.max(key_col)).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        stored = None
+    if stored is not None and stored >= first:
+        raise RuntimeError(f"another writer appended to {path}: keys up to {stored} exist, {first} was to be next")
+    full = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema]
+    append_rows(rows.select(*full), path)
+
+
 def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", jdbc_url: str | None = None,
                 jdbc_table: str | None = None, properties: dict[str, str] | None = None) -> None:
     """Append rows to a table: a Parquet folder, or a database table by JDBC.
@@ -37,3 +63,10 @@ def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", jdbc_url: str
         rows.write.mode("append").jdbc(jdbc_url, jdbc_table, properties=properties or {})
     else:
         rows.write.mode("append").format(fmt).save(path)
+
+
+def kept(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows to a folder of their own on shared storage and read them back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -48,3 +48,8 @@ def rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def device_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "device_registry", schemas.DEVICE)
+
+
+def registry_at(spark: SparkSession, tables_dir: str, target: str | None) -> DataFrame:
+    """The device registry to extend: the table at ``target`` if one is named, else the stored one."""
+    return spark.read.schema(schemas.DEVICE).parquet(target) if target else device_registry(spark, tables_dir)
