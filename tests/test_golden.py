@@ -89,14 +89,26 @@ def test_rule_log(spark):
     assert sum(a for _, a in outcome) == 3
 
 
-def test_rule_log_refuses_time_going_backwards(spark):
-    rules = spark.createDataFrame([("001", 60.0)], "id string, threshold double")
-    changes = spark.createDataFrame(
-        [(1, "update", "001", 65.0, datetime(2026, 3, 2, tzinfo=UTC)),
-         (2, "update", "001", 70.0, datetime(2026, 3, 1, tzinfo=UTC))],
-        "change_id long, op string, id string, threshold double, changed_at timestamp")
-    with pytest.raises(Exception, match="backwards"):
-        r.rule_history(rules, changes).collect()
+def test_rule_log_with_times_going_backwards(spark):
+    """At each instant, the changes made up to it count, in ``change_id`` order."""
+    from fleetflow.operators.rules import rule_history
+    table, log = {"a": 1.0, "b": 5.0}, [
+        (1, "update", "a", 2.0, 30), (2, "delete", "a", None, 10), (3, "insert", "a", 3.0, 20), (4, "update", "a", 4.0, 20),
+        (5, "update", "b", 6.0, 10), (6, "delete", "b", None, 40), (3, "insert", "a", 3.0, 20)]
+    rules = spark.createDataFrame(list(table.items()), "id string, threshold double")
+    changes = spark.createDataFrame(log, "change_id long, op string, id string, threshold double, s long") \
+        .selectExpr("change_id", "op", "id", "threshold", "timestamp_seconds(s) AS changed_at")
+    found = rule_history(rules, changes).selectExpr("id", "threshold", "unix_seconds(valid_from) AS a",
+                                                    "unix_seconds(valid_to) AS b").collect()
+    for instant in range(0, 50, 5):
+        state = dict(table)
+        for _, op, key, value, _ in sorted(set(c for c in log if c[4] <= instant)):
+            if op == "delete":
+                state.pop(key, None)
+            elif (key in state) == (op == "update"):
+                state[key] = value
+        assert state == {r["id"]: r["threshold"] for r in found
+                         if (r["a"] is None or r["a"] <= instant) and (r["b"] is None or instant < r["b"])}
 
 
 # A device report made up for the test; the variants below break it on purpose.
