@@ -1,9 +1,9 @@
 """Typing the live device-report topic (Structured Streaming).
 
-A broker may deliver a record again after a restart; records of a partition
-arrive in offset order, so each partition's state is just the highest offset
-seen, and a record at or below it is a copy.  The typed table and its
-quarantine are one file sink partitioned by ``outcome`` (accepted or rejected).
+A broker may deliver a record again, and records may arrive out of order, so
+every record is typed and written, without state, and readers count each
+(partition, offset) once.  The typed table and its quarantine are one file
+sink partitioned by ``outcome`` (accepted or rejected).
 """
 
 from __future__ import annotations
@@ -13,24 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetflow.operators import messages as msg
-from fleetflow.operators.reports import ingest_device_reports
+from fleetflow.operators.reports import distinct_reports, ingest_device_reports
 from fleetflow.plans.reports import ACCEPTED, REJECTED, TYPED_REPORT
 from fleetflow.sinks.streams import file_sink
-from fleetflow.streaming.positions import POS, assign_positions
 
 
 def device_report_ingest_stream(records: DataFrame, out: str, checkpoint: str,
                                 trigger: str = "10 seconds") -> StreamingQuery:
-    """Type every new report once into ``out/reports`` (outcome accepted or rejected)."""
-    numbered = assign_positions(records.select("kafka_partition", "kafka_offset", "kafka_ts", "value"),
-                                ["kafka_partition"], ["kafka_offset"], ["kafka_ts", "value"])
-    # A record behind its partition's last offset was already typed: a copy.
-    fresh = numbered.where(F.col(POS).isNotNull()).drop(POS)
-    typed = ingest_device_reports(fresh, keep=["kafka_partition", "kafka_offset", "kafka_ts"])
+    """Type every report into ``out/reports`` (outcome accepted or rejected)."""
+    typed = ingest_device_reports(records, keep=["kafka_partition", "kafka_offset", "kafka_ts"])
     outcome = F.when(F.col(msg.REJECT).isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
     return file_sink(typed.withColumn("outcome", outcome), f"{out}/reports", checkpoint, trigger, ["outcome"])
 
 
 def ingested_reports(spark: SparkSession, out: str, outcome: str = ACCEPTED) -> DataFrame:
-    """The typed (or quarantined) reports written so far."""
-    return spark.read.schema(TYPED_REPORT).parquet(f"{out}/reports").where(F.col("outcome") == outcome)
+    """The typed (or quarantined) reports written so far, each position once."""
+    return distinct_reports(spark.read.schema(TYPED_REPORT).parquet(f"{out}/reports").where(F.col("outcome") == outcome))
