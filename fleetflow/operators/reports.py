@@ -43,8 +43,9 @@ def parse_report_json(value: Column | str) -> Column:
 
     def only(elements: Column) -> Column:
         fine = (F.size(elements) == 1) & elements[0].isNotNull()
-        return F.struct(*[F.when(fine, elements[0][n]).alias(n) for n in _TEXT_SCHEMA.names],
-                        F.when(~F.coalesce(fine, F.lit(False)), col).alias(_CORRUPT))
+        none = F.lit(None).cast("string")
+        return F.when(fine, elements[0].withField(_CORRUPT, none)).otherwise(
+            F.struct(*[none.alias(n) for n in _TEXT_SCHEMA.names], col.alias(_CORRUPT)))
 
     return F.when(F.trim(F.translate(col, "\t\r\n", "   ")) != "", F.transform(F.array(parsed), only)[0])
 

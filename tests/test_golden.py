@@ -332,3 +332,16 @@ def test_routing_fields_from_json(spark):
     routed = msg.route_by_field(fields, F.col("index_name"), "dflt", F.col("alarm_type"), "")
     got = sorted((x.kafka_offset, x.topic, x.tag) for x in routed.collect())
     assert got == [(0, "7", ""), (1, "dflt", "sos"), (2, "dflt", "")]
+
+
+def test_console_prints_every_copy(spark, tmp_path):
+    """The tasks print to their own output, here sent to a file by a process of its own."""
+    import subprocess
+    import sys
+    code = ("from fleetflow.session import build_session; from fleetflow.sinks.console import print_lines\n"
+            "s = build_session(master='local[2]')\n"
+            "print_lines(s.createDataFrame([('a 1', 10000), ('b 2', 3), ('c 3', 0), ('d 4', 4096)], 'line string, n long'), "
+            "copies_col='n')")
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120)
+    lines = (out.stdout + out.stderr).splitlines()
+    assert [lines.count(x) for x in ("a 1", "b 2", "c 3", "d 4")] == [10000, 3, 0, 4096]
