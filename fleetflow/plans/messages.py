@@ -186,7 +186,7 @@ def province_relay(spark: SparkSession, tables_dir: str, expr: str = "*",
                    target: str | None = None, batch_id: int = 0) -> DataFrame:
     """Relay the address topic (tags subscribed by ``expr``) to the province
     topic: messages with a province are written to the message store, the
-    others to its quarantine; returns the relayed messages as read back.
+    others to its quarantine; returns the messages of this batch as read back.
 
     Both writes replace what an earlier run of the same ``batch_id`` wrote,
     so a rerun after a failure neither loses nor repeats messages.
@@ -198,12 +198,14 @@ def province_relay(spark: SparkSession, tables_dir: str, expr: str = "*",
         write_batch(msg.rejected(relayed), f"{out}/quarantine", batch_id)
         write_messages(msg.accepted(relayed).select(*PROVINCE_MESSAGE.fieldNames()), f"{out}/messages",
                        batch_id=batch_id)
-    return read_messages(spark, f"{out}/messages", PROVINCE_MESSAGE)
+    return read_messages(spark, f"{out}/messages", PROVINCE_MESSAGE, batch_id=batch_id)
 
 
-def province_relay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The relay of every tag of the address topic."""
-    return province_relay(spark, tables_dir, "*")
+def province_relay_job(spark: SparkSession, tables_dir: str, target: str | None = None,
+                       batch_id: int = 0) -> DataFrame:
+    """The relay of every tag of the address topic; to restart a failed run,
+    give its ``target`` and ``batch_id`` again."""
+    return province_relay(spark, tables_dir, "*", target, batch_id)
 
 
 def tagged_province_relay(spark: SparkSession, tables_dir: str, expr: str = RELAY_SUBSCRIPTION) -> DataFrame:

@@ -19,7 +19,8 @@ from fleetflow.operators import queues as q
 from fleetflow.operators.reuse import Reused
 from fleetflow.plans.messages import ADDRESS_TOPIC, PROVINCE_MESSAGE, relay_provinces
 from fleetflow.session import output_root
-from fleetflow.sinks.message_store import write_messages
+from fleetflow.sinks.batches import BATCH, read_batches, write_batch
+from fleetflow.sinks.message_store import read_messages, write_messages
 from fleetflow.sources import tables
 
 RELAY_GROUP = "relay-group"
@@ -149,21 +150,31 @@ def incremental_relay(spark: SparkSession, messages: DataFrame, positions: DataF
                       run_at: datetime | None = None) -> DataFrame:
     """One incremental run of the province relay for a consumer group.
 
-    Each queue starts at the group's saved position, else its committed offset
-    when >= 0, else the latest position (so a new group reads nothing old).
-    Unread messages with a province are written to ``out/messages``; null or
-    blank addresses go to ``out/quarantine``; the next position of every
-    queue (largest offset read + 1, else the start) is saved to
-    ``out/positions`` as ``saved`` rows, ready to be passed as ``positions``
-    to the next run.  Returns the relayed rows.
+    Each queue starts at the group's saved position, given or left in ``out``
+    by earlier runs, else its committed offset when >= 0, else the latest
+    position (so a new group reads nothing old).  Unread messages with a
+    province are written to ``out/messages``, null or blank addresses to
+    ``out/quarantine``, and last the next position of every queue (largest
+    offset read + 1, else the start) to ``out/positions``, as ``saved`` rows.
+
+    A run takes the batch id after the last one with saved positions.  If it
+    stops before saving its own, the next run starts at the same offsets under
+    the same id and replaces what was written, so nothing is lost or repeated.
+    ``out`` belongs to one group, one run at a time.  Returns the rows that
+    this run relayed.
     """
+    done = read_batches(spark, f"{out}/positions", SAVED_POSITION)
+    last = done.agg(F.max(BATCH)).first()[0]
+    batch_id = 0 if last is None else last + 1
+    known = positions.select(*SAVED_POSITION.fieldNames()).unionByName(done.drop(BATCH))
     with Reused() as reuse:
-        starts = reuse(q.resume_start(messages, positions, group, topic, q.LATEST))
+        starts = reuse(q.resume_start(messages, known, group, topic, q.LATEST))
         unread = reuse(messages.where(F.col("topic") == topic).join(starts, on=q.QUEUE, how="inner")
                                .where(F.col("queue_offset") >= F.col("start_offset")))
         relayed = relay_provinces(unread, keep=["msg_id", "queue_id", "queue_offset"])
-        msg.rejected(relayed).write.mode("append").parquet(f"{out}/quarantine")
-        write_messages(msg.accepted(relayed).select(*RELAYED_MESSAGE.fieldNames()), f"{out}/messages")
+        write_batch(msg.rejected(relayed), f"{out}/quarantine", batch_id)
+        write_messages(msg.accepted(relayed).select(*RELAYED_MESSAGE.fieldNames()), f"{out}/messages",
+                       batch_id=batch_id)
 
         read_upto = unread.groupBy("queue_id").agg((F.max("queue_offset") + 1).alias("_ff_read"))
         recorded = F.lit(run_at).cast("timestamp") if run_at is not None else F.current_timestamp()
@@ -173,8 +184,8 @@ def incremental_relay(spark: SparkSession, messages: DataFrame, positions: DataF
                                F.coalesce(F.col("_ff_read"), F.col("start_offset")).cast("long")
                                .alias("next_offset"),
                                recorded.alias("recorded_at")))
-        saved.write.mode("append").parquet(f"{out}/positions")
-    return spark.read.schema(RELAYED_MESSAGE).parquet(f"{out}/messages").select(
+        write_batch(saved, f"{out}/positions", batch_id)
+    return read_messages(spark, f"{out}/messages", RELAYED_MESSAGE, batch_id=batch_id).select(
         "msg_id", "queue_id", "queue_offset", "msg_key", "body")
 
 

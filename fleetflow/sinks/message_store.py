@@ -10,9 +10,10 @@ overwrite), so a rerun of a batch after a failure never duplicates messages.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetflow.sinks.batches import write_batch
+from fleetflow.sinks.batches import BATCH, read_batches, write_batch
 
 
 def write_messages(messages: DataFrame, path: str, mode: str = "append",
@@ -25,9 +26,13 @@ def write_messages(messages: DataFrame, path: str, mode: str = "append",
 
 
 def read_messages(spark: SparkSession, path: str, schema: T.StructType,
-                  topic: str | None = None) -> DataFrame:
-    """Read messages back with an explicit schema (no partition type guessing)."""
-    df = spark.read.schema(schema).parquet(path)
+                  topic: str | None = None, batch_id: int | None = None) -> DataFrame:
+    """Read messages back with an explicit schema (no partition type guessing):
+    all of them, or those of one topic or one batch."""
+    if batch_id is None:
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = read_batches(spark, path, schema).where(F.col(BATCH) == batch_id)
     if topic is not None:
         df = df.where(df.topic == topic)
     return df.select(*schema.fieldNames())

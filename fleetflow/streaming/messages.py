@@ -53,9 +53,11 @@ def queue_scan_stream(messages: DataFrame, topic: str, out: str, checkpoint: str
                       trigger: str = "10 seconds") -> StreamingQuery:
     """All queues of one topic as a stream into ``out/messages``.
 
-    The rate limit is the source's (``max_files_per_trigger`` of
-    :func:`fleetflow.sources.streams.stream_table`, or ``maxOffsetsPerTrigger``
-    for a broker source); the checkpoint holds the positions read.
+    The cap on rows per micro-batch is the source's: landing files of at most
+    that many rows, read one at a time
+    (:func:`fleetflow.sources.streams.stream_table`), or
+    ``maxOffsetsPerTrigger`` for a broker; the checkpoint holds the positions
+    read.
     """
     scanned = queue_scan(messages, topic, SCANNED.fieldNames())
     return file_sink(scanned, f"{out}/messages", checkpoint, trigger)

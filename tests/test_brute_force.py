@@ -13,6 +13,7 @@ from collections import defaultdict
 from datetime import datetime, timezone
 
 import pandas as pd
+import pytest
 
 from conftest import normal_rows, pandas_table
 from fleetflow.plans import alarms, messages, queues, registry, reports, rules
@@ -373,17 +374,38 @@ def test_incremental_relay_run(spark, tables_dir, tmp_path):
             p, bad = province(utf8(r.body))
             if not bad:
                 expected.append((r.msg_id, r.queue_id, r.queue_offset, r.msg_key or "", p))
-    out = str(tmp_path / "run1")
-    got = queues.incremental_relay(spark, spark.read.parquet(f"{tables_dir}/queue_messages.parquet"),
-                                   spark.read.parquet(f"{tables_dir}/queue_positions.parquet"), out)
-    assert rows(got) == ref_rows(expected, ["msg_id", "queue_id", "queue_offset", "msg_key", "body"])
-
-    # The saved positions make a second run over the same log relay nothing.
-    positions = spark.read.parquet(f"{tables_dir}/queue_positions.parquet").unionByName(
-        spark.read.parquet(f"{out}/positions"))
-    again = queues.incremental_relay(spark, spark.read.parquet(f"{tables_dir}/queue_messages.parquet"),
-                                     positions, str(tmp_path / "run2"))
-    assert again.count() == 0
+    columns = ["msg_id", "queue_id", "queue_offset", "msg_key", "body"]
+    out = str(tmp_path / "relay")
+    assert rows(queues.incremental_relay_run(spark, tables_dir, out)) == ref_rows(expected, columns)
+    # A second run into the same folder finds nothing new, and keeps what is there.
+    assert queues.incremental_relay_run(spark, tables_dir, out).count() == 0
+    assert spark.read.parquet(f"{out}/messages").count() == len(expected)
+
+
+def test_relay_stopped_before_saving_positions_repeats_nothing(spark, tables_dir, tmp_path, monkeypatch):
+    expected = queues.incremental_relay_run(spark, tables_dir, str(tmp_path / "whole"))
+    out = str(tmp_path / "stopped")
+    write = queues.write_batch
+
+    def stop_at_positions(df, path, batch_id):
+        if path.endswith("/positions"):
+            raise RuntimeError("stopped")
+        write(df, path, batch_id)
+
+    monkeypatch.setattr(queues, "write_batch", stop_at_positions)
+    with pytest.raises(RuntimeError, match="stopped"):
+        queues.incremental_relay_run(spark, tables_dir, out)
+    monkeypatch.undo()
+    again = queues.incremental_relay_run(spark, tables_dir, out)
+    assert rows(again) == rows(expected)
+    assert spark.read.parquet(f"{out}/messages").count() == expected.count()
+
+
+def test_relay_restarted_under_its_batch_replaces_its_rows(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "relay")
+    first = messages.province_relay_job(spark, tables_dir, out, batch_id=3).count()
+    assert messages.province_relay_job(spark, tables_dir, out, batch_id=3).count() == first
+    assert spark.read.parquet(f"{out}/messages").count() == first
 
 
 def test_queue_write_twice_does_not_duplicate(spark, tables_dir, tmp_path):
