@@ -3,8 +3,9 @@
 Words and word pairs are counted once over the whole training text.  A count is
 quantised to a level on a logarithmic scale, and the filter holds one entry for
 every level up to it; probing level after level until one is missing recovers
-it.  The filter grows with the corpus up to ``MOST_SEGMENTS``; beyond that, the
-rarest pairs are left to the word probabilities they would back off to.
+it.  The filter grows with the corpus.  It is broadcast in parts of
+``MOST_SEGMENTS``, each a range of hashes, and a worker that scores texts holds
+one part at a time.
 
 Exact word counts, for the plain reference score, do not fit a filter: the most
 frequent words go to every worker, the others are joined.
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,10 @@ from fleetflow.llm.words import long_lists, mixed, sequence_hashes, split_words,
 BEGIN, END = np.uint64(0x9AE16A3B2F90404F), np.uint64(0xC949C7DEC0DEB0B5)
 LEVELS = 96                # counts up to 2**48
 SEGMENT_BITS = 1 << 19     # 64 KB
-MOST_SEGMENTS = 1024       # 64 MB: the most that is broadcast
+MOST_SEGMENTS = 1024       # 64 MB: the most that a worker holds of the filter
 BITS_PER_ENTRY, PROBES = 10, 4
 COMMON_WORDS = 1_000_000   # exact counts broadcast, 16 MB at most
-HELD = 4_000_000           # hashes a worker collects before it sums them up
+HELD = 4_000_000           # hashes a worker collects before it sums them up, or looks them up part by part
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -124,10 +126,11 @@ def _by_level(counts: DataFrame) -> tuple[dict[int, np.ndarray], dict[int, np.nd
 
 
 class Filter:
-    """The filter's bits, with the segment count and the least level of pairs held."""
+    """The filter's segment count, and its bits as broadcast parts of ``width`` segments."""
 
-    def __init__(self, segments: int, pair_level: int, bits: np.ndarray | None = None):
-        self.segments, self.pair_level, self.bits = segments, pair_level, bits
+    def __init__(self, segments: int, width: int):
+        self.segments, self.width = segments, width
+        self.parts: list[Broadcast] = []
 
     def places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
         """The segment of each key and its bits there, for one level."""
@@ -137,40 +140,41 @@ class Filter:
         return segment.astype(np.int64), np.stack([((low + np.uint64(i) * high) % np.uint64(SEGMENT_BITS)).astype(np.int64)
                                                    for i in range(PROBES)])
 
-    def levels(self, keys: np.ndarray, least: int = 0) -> np.ndarray:
+    def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, -1 where even the least is missing."""
         found = np.full(len(keys), -1)
-        ahead = np.arange(len(keys))
-        for level in range(least, LEVELS):
-            segment, places = self.places(keys[ahead], level)
-            places += segment * SEGMENT_BITS
-            held = np.ones(len(ahead), bool)
-            for place in places:
-                held &= (self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-            ahead = ahead[held]
-            if not len(ahead):
-                break
-            found[ahead] = level
+        order = np.argsort(keys) if len(self.parts) > 1 else np.arange(len(keys))
+        # The first hash of each part: parts are ranges of hashes.
+        starts = [((i * self.width << 32) + self.segments - 1) // self.segments << 32 for i in range(1, len(self.parts))]
+        cuts = [0, *np.searchsorted(keys[order], np.array(starts, np.uint64)).tolist(), len(keys)]
+        for i, part in enumerate(self.parts):
+            ahead = order[cuts[i]:cuts[i + 1]]
+            for level in range(LEVELS):
+                if not len(ahead):
+                    break
+                segment, places = self.places(keys[ahead], level)
+                places += (segment - i * self.width) * SEGMENT_BITS
+                held = np.ones(len(ahead), bool)
+                for place in places:
+                    held &= (part.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+                ahead = ahead[held]
+                found[ahead] = level
+            if len(self.parts) > 1 and getattr(part, "_path", None):
+                vars(part).pop("_value", None)  # the worker reads the part from its disk again when needed
         return found
 
 
 def _build(counts: DataFrame, types: dict[int, np.ndarray]) -> Filter:
     """Fill the filter in Spark, one task per range of segments."""
-    def entries(level: int) -> int:
-        words, pairs = np.arange(1, LEVELS + 1), np.maximum(np.arange(1, LEVELS + 1) - level, 0)
-        return int((types[1] * words).sum() + (types[2] * pairs).sum())
-
-    level = 2
-    while entries(level) * BITS_PER_ENTRY > MOST_SEGMENTS * SEGMENT_BITS and level < LEVELS:
-        level += 1
-    shape = Filter(min(MOST_SEGMENTS, entries(level) * BITS_PER_ENTRY // SEGMENT_BITS + 1), level)
+    entries = int(((types[1] + types[2]) * np.arange(1, LEVELS + 1)).sum())
+    shape = Filter(entries * BITS_PER_ENTRY // SEGMENT_BITS + 1, MOST_SEGMENTS)
 
     def fill(batches):
         for batch in batches:
-            for size, keys, count in zip(batch["size"].to_pylist(), batch["keys"], batch["counts"], strict=True):
+            for keys, count in zip(batch["keys"], batch["counts"], strict=True):
                 keys, top = keys.values.to_numpy().view(np.uint64), _level(count.values.to_numpy())
                 filled: dict[int, np.ndarray] = {}
-                for level in range(0 if size == 1 else shape.pair_level, int(top.max(initial=-1)) + 1):
+                for level in range(int(top.max(initial=-1)) + 1):
                     segment, places = shape.places(keys[top >= level], level)
                     for s in np.unique(segment).tolist():
                         bits = filled.setdefault(s, np.zeros(SEGMENT_BITS, bool))
@@ -187,12 +191,16 @@ def _build(counts: DataFrame, types: dict[int, np.ndarray]) -> Filter:
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([bits.tobytes()], pa.binary())],
                                          names=["segment", "bits"])
 
-    rows = counts.select("size", "keys", "counts").mapInArrow(fill, "segment int, bits binary") \
-        .groupBy("segment").applyInArrow(merge, "segment int, bits binary").toLocalIterator()
-    shape.bits = np.zeros(shape.segments * SEGMENT_BITS // 8, np.uint8)
-    for row in rows:
-        start = row["segment"] * SEGMENT_BITS // 8
-        shape.bits[start:start + SEGMENT_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
+    # In order within each file, so that a part is read without the others.
+    segments = stored(counts.select("keys", "counts").mapInArrow(fill, "segment int, bits binary").groupBy("segment")
+                      .applyInArrow(merge, "segment int, bits binary").sortWithinPartitions("segment"), "filter")
+    parts = []
+    for low in range(0, shape.segments, shape.width):
+        bits = np.zeros((min(shape.width, shape.segments - low), SEGMENT_BITS // 8), np.uint8)
+        for row in segments.where(F.col("segment").between(low, low + len(bits) - 1)).toLocalIterator():
+            bits[row["segment"] - low] = np.frombuffer(row["bits"], np.uint8)
+        parts.append(counts.sparkSession.sparkContext.broadcast(bits.ravel()))
+    shape.parts = parts
     return shape
 
 
@@ -233,45 +241,59 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     types, tokens = _by_level(counts)
     total, vocabulary = int(tokens[1].sum()), int(types[1].sum())
     common_level, common, common_counts = _common(counts, types[1])
-    shared = spark.sparkContext.broadcast((_build(counts, types), common, common_counts))
+    shared = spark.sparkContext.broadcast((common, common_counts))
+    model = _build(counts, types)
     unseen = max(int(types[1][0]), 1) / max(total, 1)  # share of words seen once (Good and Turing)
     # The mean count of each level; a level without words is reached by chance only and stands for the one below.
     filled = np.maximum.accumulate(np.where(types[1] > 0, np.arange(LEVELS), 0))
     mean = tokens[1][filled] / np.maximum(types[1][filled], 1)
     texts = docs.where(training).count()
 
+    word_chance = np.append(mean * (1 - min(unseen, 0.5)) / max(total, 1), min(unseen, 1.0))  # level -1 is the last
+    most = np.append(2 ** ((np.arange(LEVELS) + 1) / 2), 0)
+
     def score(batches):
-        model, common, common_counts = shared.value
-        word_chance = np.append(mean * (1 - min(unseen, 0.5)) / max(total, 1), min(unseen, 1.0))  # level -1 is the last
-        most = np.append(2 ** ((np.arange(LEVELS) + 1) / 2), 0)
+        held, size = [], 0
         for batch in batches:
             done = 0
             for tokens, before, first, keys in _token_blocks(batch["text"]):
-                words, which = np.unique(tokens, return_inverse=True)
-                level = model.levels(words)[which]
-                history = np.full_like(level, -1)
-                history[1:] = level[:-1]
-                seen = most[history]
-                seen[first[:-1]] = texts
-                pairs, of = np.unique(_pairs(before, tokens), return_inverse=True)
-                pair = model.levels(pairs, model.pair_level)[of]
-                trust = 0.6 * seen / (seen + 10)
-                pair_chance = np.where(pair >= 0, np.minimum(2.0 ** (pair / 2) / np.maximum(seen, 1), 1), 0)
-                chance = np.log10(trust * pair_chance + (1 - trust) * word_chance[level])
-                at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
-                exact = common[at] == words if len(common) else np.zeros(len(words), bool)
-                n = np.where(exact, common_counts[at] if len(common) else 0, 0)[which]
-                rare = n == 0
-                owner = np.repeat(np.arange(len(keys)), np.diff(first))
-                lists = np.searchsorted(owner[rare], np.arange(len(keys) + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(done, len(keys)), pa.array(keys.view(np.int64)), pa.array(np.diff(first)),
-                    pa.array(np.add.reduceat((~rare).astype(np.int64), first[:-1])),
-                    pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(n + 0.1)), first[:-1])),
-                    pa.array(np.add.reduceat(chance, first[:-1])),
-                    pa.ListArray.from_arrays(pa.array(lists), pa.array(tokens[rare].view(np.int64)))],
-                    names=["doc_id", "text_key", "n_tokens", "known", "logs", "score", "rare"])
+                held.append((batch["doc_id"].slice(done, len(keys)), keys, first, *np.unique(tokens, return_inverse=True),
+                             *np.unique(_pairs(before, tokens), return_inverse=True)))
                 done += len(keys)
+                size += len(tokens)
+                if len(model.parts) == 1 or size >= HELD:
+                    yield from rated(held)
+                    held, size = [], 0
+        if held:
+            yield from rated(held)
+
+    def rated(blocks):
+        common, common_counts = shared.value
+        levels, done = model.levels(np.concatenate([k for block in blocks for k in (block[3], block[5])])), 0
+        for ids, keys, first, words, which, pairs, of in blocks:
+            level = levels[done:done + len(words)][which]
+            pair = levels[done + len(words):done + len(words) + len(pairs)][of]
+            done += len(words) + len(pairs)
+            history = np.full_like(level, -1)
+            history[1:] = level[:-1]
+            seen = most[history]
+            seen[first[:-1]] = texts
+            trust = 0.6 * seen / (seen + 10)
+            pair_chance = np.where(pair >= 0, np.minimum(2.0 ** (pair / 2) / np.maximum(seen, 1), 1), 0)
+            chance = np.log10(trust * pair_chance + (1 - trust) * word_chance[level])
+            at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
+            exact = common[at] == words if len(common) else np.zeros(len(words), bool)
+            n = np.where(exact, common_counts[at] if len(common) else 0, 0)[which]
+            rare = n == 0
+            owner = np.repeat(np.arange(len(keys)), np.diff(first))
+            lists = np.searchsorted(owner[rare], np.arange(len(keys) + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                ids, pa.array(keys.view(np.int64)), pa.array(np.diff(first)),
+                pa.array(np.add.reduceat((~rare).astype(np.int64), first[:-1])),
+                pa.array(np.add.reduceat(np.where(rare, 0.0, np.log10(n + 0.1)), first[:-1])),
+                pa.array(np.add.reduceat(chance, first[:-1])),
+                pa.ListArray.from_arrays(pa.array(lists), pa.array(words[which[rare]].view(np.int64)))],
+                names=["doc_id", "text_key", "n_tokens", "known", "logs", "score", "rare"])
 
     scored = stored(docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {typed(docs, 'doc_id')}, text_key long, n_tokens long, known long, logs double, score double, "
