@@ -61,8 +61,8 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
 
 
 def _count(docs: DataFrame, parts: int) -> DataFrame:
-    """Counts of words (``size`` 1) and of pairs seen twice or more (``size`` 2),
-    as arrays: a row for each part of the hash range."""
+    """Counts of words (``size`` 1) and of pairs (``size`` 2), as arrays: a row
+    for each part of the hash range."""
     def partial(batches):
         held = {1: [], 2: []}
 
@@ -94,8 +94,6 @@ def _count(docs: DataFrame, parts: int) -> DataFrame:
         size = table["size"][0].as_py()
         keys, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("keys", "counts"))
         keys, counts = _summed([keys.view(np.uint64)], [counts])
-        if size == 2:
-            keys, counts = keys[counts > 1], counts[counts > 1]
         return pa.table({"size": pa.array([size], pa.int32()), "keys": long_lists([keys]), "counts": long_lists([counts])})
 
     lists = "size int, keys array<long>, counts array<long>"
