@@ -1,12 +1,14 @@
 """Secrets in text: known forms, and strings that pass tests of randomness.
 
 Known forms are assignments to names such as ``password``, cloud access keys
-and long hexadecimal runs.  Other long tokens with a digit are tested as
-symbols of the encoding they seem to use: a chi-squared test of uniform use of
-the alphabet, a runs test about its middle and the correlation of neighbours.
+and long hexadecimal runs.  Other long tokens are tested as symbols of the encoding
+they seem to use: a chi-squared test of uniform use of the alphabet, a runs test
+about its middle and the correlation of neighbours.
 A token is reported if the last two show no structure and its symbols are more
 even than text of that length would be by chance, where the chance allowed
-follows from the share of false reports wanted in each length class.
+follows from the share of false reports wanted in each class: tokens of like
+length, with a digit or without, so that long ordinary words do not raise the
+bar for the others.
 """
 
 from __future__ import annotations
@@ -22,11 +24,16 @@ FORMS = [
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 ]
-# Whole tokens that hold a digit, 20 characters or longer.
-TOKEN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
+# Whole tokens, 20 characters or longer.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Encodings by the characters they use, and how much more often than at random
-# two characters of ordinary words agree when read as symbols of each.
+# two characters of ordinary words agree when read as symbols of each.  Letters
+# alone have alphabets of their own: in a wider one they lie to one side of the
+# middle, which looks like structure in a long token.
 ENCODINGS = [
+    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.7),
+    (r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.7),
+    (r"^[A-Za-z]{64,}$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 2.2),
     (r"^[0-9]+$", "0123456789", 1.0),
     (r"^[0-9a-f]+$", "0123456789abcdef", 2.0),
     (r"^[0-9A-F]+$", "0123456789ABCDEF", 2.0),
@@ -34,7 +41,7 @@ ENCODINGS = [
     (r"^[A-Z0-9=]+$", "0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1.3),
     (r"", "+-/0123456789=ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 3.2),
 ]
-FALSE_SHARE = 0.01  # of the reported tokens of a length class
+FALSE_SHARE = 0.01  # of the reported tokens of a class
 STRUCTURE = 3.0     # deviations at which runs or correlation give a token away as not random
 BINS_PER_DECADE = 4
 SPAN = "struct<start: int, place: int, end: int, kind: string>"
@@ -104,7 +111,9 @@ def _scanned(docs: DataFrame) -> DataFrame:
         found = _deviations(m["found"])
         # Normal tail by its logistic approximation, as a power of ten.
         rare = F.log10(1 + F.exp(F.greatest(-1.5976 * found["even"] - 0.07056 * F.pow(found["even"], 3), F.lit(-30.0))))
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), F.floor(F.log2(F.length(m["found"]).cast("double"))).cast("int").alias("class"),
+        size = F.floor(F.log2(F.length(m["found"]).cast("double"))).cast("int")
+        return F.struct(m["start"].alias("start"), m["end"].alias("end"),
+                        (2 * size + m["found"].rlike("[0-9]").cast("int")).alias("class"),
                         F.floor(F.least(rare, F.lit(50.0)) * BINS_PER_DECADE).cast("int").alias("bin"),
                         (found["structure"] < STRUCTURE).alias("random"))
 
@@ -113,14 +122,14 @@ def _scanned(docs: DataFrame) -> DataFrame:
 
 
 def _thresholds(scanned: DataFrame) -> dict[int, int]:
-    """Per length class, the least bin whose tokens hold at most
+    """Per class, the least bin whose tokens hold at most
     ``FALSE_SHARE`` false reports (Benjamini-Hochberg over binned chances)."""
     bins = scanned.select(F.explode("tested").alias("t")).groupBy("t.class", "t.bin").count()
     rarer = Window.partitionBy("class").orderBy(F.desc("bin"))
     false = F.sum("count").over(Window.partitionBy("class")) * F.pow(F.lit(10.0), -F.col("bin") / BINS_PER_DECADE)
     return dict(bins.withColumn("reported", F.sum("count").over(rarer)).withColumn("false", false)
                 .where(F.col("false") <= FALSE_SHARE * F.col("reported"))
-                .groupBy("class").agg(F.min("bin")).collect())  # a row for each doubling of the length
+                .groupBy("class").agg(F.min("bin")).collect())  # two rows for each doubling of the length
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
