@@ -27,7 +27,7 @@ from fleetflow.llm.membership import divided, may_hold
 from fleetflow.llm.storage import documents, stored, typed
 from fleetflow.llm.words import long_lists, mixed, sequence_hashes, split_words, text_blocks, word_hashes
 
-BANDS, ROWS = 32, 8  # a pair of similarity 0.85 shares a band with probability 0.99996
+BANDS, ROWS = 42, 6  # a pair of similarity 0.8 shares a band with probability 0.999997
 # Share of equal sketch bytes below which a pair sharing a band is a chance
 # collision; the sketch of a pair of similarity 0.8 stays above it by eight deviations.
 LOOSE = 0.6
