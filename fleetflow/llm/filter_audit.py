@@ -25,6 +25,8 @@ from fleetflow.llm.storage import documents, stored, typed
 from fleetflow.llm.words import Words, split_words, text_blocks, word_hashes
 
 FILTERS = "ABCDE"             # short, repetitive, capitals, symbols, copy
+# What a document fails, by the bits of its first four flags.
+LETTERS = np.array(["".join(f for i, f in enumerate(FILTERS[:4]) if bits >> i & 1) for bits in range(16)])
 LEAST_WORDS = 200
 LEAST_DISTINCT = 50           # percent of the words
 MOST_CAPITALS = 2             # percent of the characters
@@ -49,7 +51,7 @@ class TermMatrix(NamedTuple):
 
 
 def dictionary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all texts: a word's number is its place."""
+    """Hashes of the most frequent words of all texts, in order: a word's number is its place."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
@@ -67,32 +69,38 @@ def dictionary(docs: DataFrame) -> np.ndarray:
         if size:
             yield counted()
 
-    found = docs.select("text").mapInArrow(partial, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")) \
-        .orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word").toArrow()
-    return found["word"].to_numpy().view(np.uint64)
+    words = stored(docs.select("text").mapInArrow(partial, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+                   .withColumn("level", F.floor(F.log2("n"))), "words")
+    # Whole levels of frequency, from the top, as long as they fit.
+    most, least = 0, 64
+    for level, n in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        most += n
+        if most > COMMON_WORDS:
+            break
+        least = level
+    found = words.where(F.col("level") >= least).select("word").toArrow()
+    return np.sort(found["word"].to_numpy().view(np.uint64))
 
 
-def term_matrix(words: Words, numbered: np.ndarray, sorted_places: np.ndarray) -> TermMatrix:
+def term_matrix(words: Words, numbered: np.ndarray) -> TermMatrix:
     """Count the words of each text.  Words beyond the dictionary are numbered by
     their hash, above every place in it."""
-    hashes = word_hashes(words)
-    at = np.minimum(np.searchsorted(numbered, hashes, sorter=sorted_places), max(len(numbered) - 1, 0))
-    place = sorted_places[at] if len(numbered) else at
-    common = numbered[place] == hashes if len(numbered) else np.zeros(len(hashes), bool)
+    hashes, which = np.unique(word_hashes(words), return_inverse=True)
+    place = np.searchsorted(numbered, hashes)
+    common = np.append(numbered, 0)[place] == hashes if len(numbered) else np.zeros(len(hashes), bool)
     numbers = np.where(common, place.astype(np.uint64), hashes | np.uint64(1 << 63))
+    order = np.argsort(numbers)
+    columns = np.empty_like(order)
+    columns[order] = np.arange(len(order))
     owner = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    order = np.lexsort((numbers, owner))
-    numbers, owner = numbers[order], owner[order]
-    new = np.ones(len(numbers), bool)
-    new[1:] = (numbers[1:] != numbers[:-1]) | (owner[1:] != owner[:-1])
-    begin = np.flatnonzero(new)
-    return TermMatrix(np.searchsorted(owner[begin], np.arange(len(words.first))), numbers[begin],
-                      np.diff(np.append(begin, len(numbers))))
+    entries, counts = np.unique(owner * len(order) + columns[which], return_counts=True)
+    return TermMatrix(np.searchsorted(entries, np.arange(len(words.first)) * len(order)),
+                      numbers[order][entries % max(len(order), 1)], counts)
 
 
 def _share(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """How many bytes of each text are among ``wanted``."""
-    return np.diff(np.concatenate([[0], np.cumsum(wanted[data])])[offsets])
+    return np.diff(np.searchsorted(np.flatnonzero(wanted[data]), offsets))
 
 
 def _flags(matrix: TermMatrix, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
@@ -100,7 +108,7 @@ def _flags(matrix: TermMatrix, data: np.ndarray, offsets: np.ndarray) -> list[np
     bytes_ = np.arange(256)
     n_words, n_distinct = matrix.row_sums(), matrix.stored_entries()
     capitals = _share(data, offsets, (bytes_ >= 0x41) & (bytes_ <= 0x5A))
-    characters = _share(data, offsets, (bytes_ & 0xC0) != 0x80)
+    characters = np.diff(offsets) - _share(data, offsets, (bytes_ & 0xC0) == 0x80)
     return [n_words < LEAST_WORDS, 100 * n_distinct < LEAST_DISTINCT * n_words, 100 * capitals > MOST_CAPITALS * characters,
             _share(data, offsets, SYMBOLS) > 0]
 
@@ -114,16 +122,14 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     document with a smaller ``doc_id``.  A null text counts as empty, which is
     short, and rows without ``doc_id`` are no copies and have none.
     """
-    known = dictionary(docs)
-    shared: Broadcast = docs.sparkSession.sparkContext.broadcast((known, np.argsort(known)))
+    shared: Broadcast = docs.sparkSession.sparkContext.broadcast(dictionary(docs))
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, after, data, offsets in text_blocks(batch["text"]):
-                matrix = term_matrix(split_words(data, offsets), *shared.value)
-                letters = np.full(after - row, "", "U4")
-                for letter, fails in zip(FILTERS, _flags(matrix, data, offsets), strict=False):
-                    letters = np.char.add(letters, np.where(fails, letter, ""))
+                matrix = term_matrix(split_words(data, offsets), shared.value)
+                fails = _flags(matrix, data, offsets)
+                letters = LETTERS[sum(f.astype(int) << i for i, f in enumerate(fails))]
                 some = batch.slice(row, after - row)
                 yield pa.RecordBatch.from_arrays(
                     [some["doc_id"], some["source"], some["text_key"], pa.array(matrix.row_sums()),
