@@ -22,6 +22,7 @@ REPORT_POSITION = ["kafka_partition", "kafka_offset"]
 REPORT_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 _CORRUPT = "_corrupt_record"
 _J = "_report"
+_LAST = "_last"
 
 # Every report field as text.
 _TEXT_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name, _ in DEVICE_REPORT_FIELDS])
@@ -30,24 +31,45 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
+def json_object(value: Column | str, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else, otherwise null.
+
+    The text is parsed as the first of two elements of an array.  Anything that
+    follows the object spoils the array or keeps its last element from being
+    read, which a lenient parse of the object alone would not notice.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    elements = T.ArrayType(T.StructType([*schema.fields, T.StructField(_LAST, T.StringType())]))
+    parsed = F.from_json(F.concat(F.lit("["), col, F.lit(f',{{"{_LAST}":"."}}]')), elements, _STRICT_JSON)
+    return F.transform(F.array(parsed), lambda e: F.when((F.size(e) == 2) & (e[1][_LAST] == "."), e[0]))[0]
+
+
+def _as_sent(value: Column, name: str, text: Column) -> Column:
+    """The text of a field as sent: a fraction or an exponent, which parsing rewrites (``1e3``
+    becomes ``1000.0``), is looked up in the object's own text."""
+    numbers = F.regexp_extract_all(value, F.lit(rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
+    return F.when(text.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$"), F.coalesce(F.try_element_at(same, F.lit(-1)), text)) \
+        .otherwise(text)
+
+
 def parse_report_json(value: Column | str) -> Column:
     """Struct of the 22 report fields as text and ``_corrupt_record``.
 
     Null for null, empty or blank text; ``_corrupt_record`` holds text that is
-    malformed, truncated, followed by anything, or not a JSON object.  The text
-    is parsed as the only element of an array, which a lenient parse of one
-    object would not require.
+    malformed, truncated, followed by anything, or not a JSON object.
     """
     col = F.col(value) if isinstance(value, str) else value
-    parsed = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(_TEXT_SCHEMA), _STRICT_JSON)
+    none = F.lit(None).cast("string")
 
-    def only(elements: Column) -> Column:
-        fine = (F.size(elements) == 1) & elements[0].isNotNull()
-        none = F.lit(None).cast("string")
-        return F.when(fine, elements[0].withField(_CORRUPT, none)).otherwise(
-            F.struct(*[none.alias(n) for n in _TEXT_SCHEMA.names], col.alias(_CORRUPT)))
+    def fields(found: Column) -> Column:
+        texts = [(_as_sent(col, f, found[f]) if isinstance(t, T.StringType) else found[f]).alias(f)
+                 for f, t in DEVICE_REPORT_FIELDS]
+        return F.when(found.isNotNull(), F.struct(*texts, none.alias(_CORRUPT))).otherwise(
+            F.struct(*[none.alias(f) for f in _TEXT_SCHEMA.names], col.alias(_CORRUPT)))
 
-    return F.when(F.trim(F.translate(col, "\t\r\n", "   ")) != "", F.transform(F.array(parsed), only)[0])
+    return F.when(F.trim(F.translate(col, "\t\r\n", "   ")) != "",
+                  F.transform(F.array(json_object(col, _TEXT_SCHEMA)), fields)[0])
 
 
 def is_json_object(parsed: Column) -> Column:

@@ -20,6 +20,7 @@ from fleetflow.operators.reports import (
     REPORT_POSITION,
     distinct_reports,
     ingest_device_reports,
+    json_object,
     json_object_fields,
 )
 from fleetflow.schemas import DEVICE_REPORT_FIELDS
@@ -103,7 +104,7 @@ def new_report_devices(spark: SparkSession, tables_dir: str, target: str | None
     (broker time, partition, offset), appended to the registry table at
     ``target`` (without one, to a new folder) and returned as ``device_key, imei``.
     """
-    sent = F.try_variant_get(F.try_parse_json("value"), "$.imei", "variant")
+    sent = json_object("value", T.StructType([T.StructField("imei", T.VariantType())]))["imei"]
     records = tables.device_reports(spark, tables_dir).where(F.schema_of_variant(sent) == "STRING")
     fields = json_object_fields(records.select(*REPORT_ORDER, "value"), ["imei"], keep=REPORT_ORDER)
     first = (fields.where(F.col("imei").isNotNull() & (F.col("imei") != ""))

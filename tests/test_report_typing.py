@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from fleetflow.operators.reports import ingest_device_reports
 from fleetflow.plans import registry, reports
-from fleetflow.schemas import DEVICE
+from fleetflow.schemas import DEVICE, DEVICE_REPORT_RECORD
 from fleetflow.sinks.tables import append_keyed
 from fleetflow.sources import tables
 
@@ -19,6 +21,11 @@ NUMBERS = '"lat":1,"lng":2,"speed":%s,"years":"2026","months":3,"days":4.9'
     ('{"imei":"1",' + NUMBERS % "1" + "} xyz", "not a JSON object"),
     ('{"imei":"1",' + NUMBERS % "1" + '}{"imei":"2"}', "not a JSON object"),
     ('{"imei":"1",' + NUMBERS % "1" + '},{"imei":"2"}', "not a JSON object"),
+    ('{"imei":"1",' + NUMBERS % "1" + "}]", "not a JSON object"),
+    ('{"imei":"1",' + NUMBERS % "1" + "}] xyz", "not a JSON object"),
+    ('{"imei":"1",' + NUMBERS % "1" + "}} xyz", "not a JSON object"),
+    ('{"imei":"1",' + NUMBERS % "1" + '},{"imei":"2"}] xyz', "not a JSON object"),
+    ('{"imei":"0","imei":"1",' + NUMBERS % "1" + "} \n", None),
     ("{'imei':'1'," + NUMBERS % "1" + "}", "not a JSON object"),
     ('{"imei":"1",' + NUMBERS % '"NaN"' + "}", "speed missing or not a number"),
     ('{"imei":"1",' + NUMBERS % '"Infinity"' + "}", "speed missing or not a number"),
@@ -32,6 +39,23 @@ def test_report_typing(spark, value, reason):
         assert (got["years"], got["days"]) == (2026, 4)
 
 
+@pytest.mark.parametrize("sent, text", [
+    ("1e3", "1e3"), ("1.10", "1.10"), ("-0.5E-2", "-0.5E-2"), ("12", "12"), ("123456789012345678", "123456789012345678"),
+    ('"1000.0"', "1000.0"), ('"1e3"', "1e3"), ("null", None), ("true", "true"),
+    ('1e3,"other":{"id":7.5}', "1e3"), ('"x","extra":"\\"id\\":5.5"', "x")])
+def test_numbers_in_text_fields_keep_their_text(spark, sent, text):
+    value = '{"imei":"1",' + NUMBERS % "1" + f',"id":{sent}}}'  # made-up report
+    assert ingest_device_reports(spark.createDataFrame([(value,)], "value string"), keep=[]).first()["id"] == text
+
+
+def test_only_string_imeis_of_whole_objects_are_registered(spark, tmp_path):
+    made = ['{"imei":"new1"}', '{"imei":5}', '{"imei":"new2"}]', '{"imei":"x","imei":"new3"}', '{"imei":null}', '{"imei":""}']
+    rows = [(0, i, datetime(2026, 3, 1), None, value) for i, value in enumerate(made)]  # made-up reports
+    spark.createDataFrame(rows, DEVICE_REPORT_RECORD).write.parquet(f"{tmp_path}/device_reports.parquet")
+    spark.createDataFrame([], DEVICE).write.parquet(f"{tmp_path}/device_registry.parquet")
+    assert sorted(map(tuple, reports.new_report_devices(spark, str(tmp_path)).collect())) == [(1, "new1"), (2, "new3")]
+
+
 def test_new_devices_join_the_existing_registry(spark, sf001, tmp_path):
     before = tables.device_registry(spark, sf001).count()
     for job in (registry.register_new_devices, reports.new_report_devices):
