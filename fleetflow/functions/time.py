@@ -20,6 +20,11 @@ def epoch_millis_text_to_timestamp(c: Column | str) -> Column:
     return F.when(ok, F.timestamp_millis(millis))
 
 
+def utc_day(c: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86_400)).cast("int"))
+
+
 def utc_instant(value: datetime | str) -> Column:
     """A literal instant, independent of the session time zone.
 

@@ -60,6 +60,21 @@ def decode_messages_nonnull(messages: DataFrame, key_field: str = "msg_key",
     return messages.select(*cols)
 
 
+def decode_alarms(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, and the ``imei`` and ``speed`` of alarm messages (``"<imei> <speed>"``).
+
+    A body that is null, is not UTF-8 or has another form gets a ``reject_reason``.
+    """
+    text = F.col("body").cast("string")
+    form = r"(?U)\A(\S+) ([0-9]+(?:\.[0-9]+)?)\z"
+    reason = (F.when(text.isNull(), F.lit("null body"))
+               .when(~F.is_valid_utf8(text), F.lit("not UTF-8"))
+               .when(~text.rlike(form), F.lit("not an alarm")))
+    return messages.select(*keep, F.when(reason.isNull(), F.regexp_extract(text, form, 1)).alias("imei"),
+                           F.when(reason.isNull(), F.regexp_extract(text, form, 2).try_cast("double")).alias("speed"),
+                           reason.alias(REJECT))
+
+
 def extract_province(df: DataFrame, address_col: str = "address",
                      out_col: str = "province") -> DataFrame:
     """Reduce an address to its last white-space-separated word.
