@@ -44,7 +44,7 @@ def render_conversations(turns: DataFrame) -> DataFrame:
                     F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rendered = F.transform(F.array_sort(F.collect_set(turn)), lambda t: F.concat(
         F.lit(OPEN), t["role"], F.lit("\n"), t["text"], F.lit(CLOSE + "\n")))
-    return turns.join(complete_conversations(turns), "conv_id").groupBy("conv_id", "n_turns") \
+    return turns.select("conv_id", "turn", "role", "text").join(complete_conversations(turns), "conv_id").groupBy("conv_id", "n_turns") \
         .agg(F.array_join(rendered, "").alias("text"))
 
 

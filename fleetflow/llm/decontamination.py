@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm.storage import documents
+from fleetflow.llm.storage import documents, set_aside, stored
 from fleetflow.llm.words import MARKS, split_words, text_blocks, window_starts, word_hashes
 
 TABLE_BITS = 17
@@ -175,6 +175,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int =
             for batch in batches:
                 yield from _search(batch, *shared.value)
 
+        if k:
+            out = stored(out, "hits")  # a worker holds the patterns of one pass at a time
         out = out.mapInArrow(run, out.schema)
     return out
 
@@ -190,4 +192,5 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return find_benchmark_passages(docs, benchmark).where("size(hits) = 0").select(docs.columns)
+    docs, restored = set_aside(docs, "text")
+    return restored(find_benchmark_passages(docs, benchmark).where("size(hits) = 0"))

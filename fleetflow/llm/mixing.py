@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetflow.llm.storage import documents, stored
+from fleetflow.llm.storage import documents, set_aside, stored
 
 MOST_COPIES = 3
 GROUP = 256  # documents rounded by one task step
@@ -124,8 +124,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         .select("doc_id", "source", "text_key", "copies").distinct().toDF("id", "of", "key", "copies")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("of")) \
         & (F.xxhash64("text") == F.col("key"))
-    return docs.join(copies, same).select(*(docs[c] for c in docs.columns),
-                                          F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+    named, restored = set_aside(docs, "doc_id", "source", "text")
+    return restored(named.join(copies, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

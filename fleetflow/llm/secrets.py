@@ -13,10 +13,12 @@ bar for the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetflow.llm.storage import documents, stored
+from fleetflow.llm.storage import documents, set_aside, stored
 
 # Kind, pattern, group whose length counts, least length.
 FORMS = [
@@ -44,9 +46,33 @@ ENCODINGS = [
 FALSE_SHARE = 0.01  # of the reported tokens of a class
 STRUCTURE = 3.0     # deviations at which runs or correlation give a token away as not random
 BINS_PER_DECADE = 4
+BLOCK = 256         # results collected in one array before the next is begun
 SPAN = "struct<start: int, place: int, end: int, kind: string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _before(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each of an array of whole numbers, those before it merged (0 for the first).
+
+    Results are collected in blocks, since adding to an array copies it.
+    """
+    def after(done: Column, value: Column) -> Column:
+        return F.concat(done, F.array(merge(F.element_at(done, -1), value)))
+
+    def placed(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), merge))
+        return F.flatten(F.zip_with(blocks, F.aggregate(totals, F.array(F.lit(0)), after), lambda block, first: F.when(
+            block.isNotNull(), F.slice(F.aggregate(block, F.array(first), after), 1, F.size(block))).otherwise(
+            F.expr("CAST(array() AS array<int>)"))))
+
+    return _bound(values, lambda v: _bound(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, BLOCK)), placed))
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     """``start``, ``end`` (code points, end exclusive), ``length`` of ``group``
     and ``found`` of each match, left to right.  The texts between the matches
@@ -56,40 +82,50 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     parts = F.zip_with(F.slice(between, 1, F.size(whole)), F.arrays_zip(whole.alias("whole"), counted.alias("counted")),
                        lambda gap, m: F.struct(F.length(gap).alias("gap"), m["whole"].alias("found"),
                                                F.length(m["counted"]).alias("length")))
-    empty = F.expr("CAST(array() AS array<struct<start: int, end: int, length: int, found: string>>)")
 
-    def place(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + part["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(part["found"])).alias("end"),
-                                               part["length"].alias("length"), part["found"].alias("found"))))
+    def place(part: Column, before: Column) -> Column:
+        start = before + part["gap"]
+        return F.struct(start.alias("start"), (start + F.length(part["found"])).alias("end"), part["length"].alias("length"),
+                        part["found"].alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, place)).otherwise(empty)
+    found = _bound(parts, lambda p: F.zip_with(p, _before(F.transform(p, lambda part: part["gap"] + F.length(part["found"])),
+                                                          lambda total, n: total + n), place))
+    return F.when(text.rlike(pattern), found).otherwise(
+        F.expr("CAST(array() AS array<struct<start: int, end: int, length: int, found: string>>)"))
 
 
 def _deviations(token: Column) -> Column:
     """``even`` (how far the symbols are from text towards uniform, negative is
     more uniform) and ``structure`` (the larger of runs and correlation), in
     standard deviations."""
-    n = F.length(token).cast("double")
+    def total(values: Column, of: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda done, x: done + of(x))
 
     def tests(alphabet: str, agreement: float) -> Column:
-        k = len(alphabet)
-        symbols = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double") - 1)
-        repeats = F.aggregate(F.split(token, ""), F.lit(0.0),
-                              lambda total, c: total + F.length(token) - F.length(F.replace(token, c, F.lit(""))))
-        chi = repeats * k / n - n
-        even = (chi - (k - 1) - n * agreement) / F.sqrt(2.0 * (k - 1) + 4 * n * agreement)
-        high = F.aggregate(symbols, F.lit(0.0), lambda total, x: total + (x >= k / 2).cast("double"))
-        pairs = F.zip_with(F.slice(symbols, 1, F.length(token) - 1), F.slice(symbols, 2, F.length(token)),
-                           lambda x, y: F.struct(x.alias("x"), y.alias("y")))
-        runs = F.aggregate(pairs, F.lit(1.0), lambda total, p: total + ((p["x"] >= k / 2) != (p["y"] >= k / 2)).cast("double"))
-        expected = 2 * high * (n - high) / n + 1
-        spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
-        middle = (k - 1) / 2
-        together = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["x"] - middle) * (p["y"] - middle))
-        correlation = together / ((k * k - 1) / 12 * F.sqrt(n))
-        return F.struct(even.alias("even"), F.greatest(F.abs((runs - expected) / spread), F.abs(correlation))
-                        .alias("structure"))
+        k, middle = len(alphabet), (len(alphabet) - 1) / 2
+
+        def measured(letters: Column) -> Column:
+            symbols = F.transform(letters, lambda c: F.instr(F.lit(alphabet), c) - 1 - F.lit(middle))
+            return _bound(symbols, lambda s: F.struct(
+                F.size(s).cast("double").alias("n"),
+                total(F.array_distinct(letters), lambda c: F.pow(
+                    F.length(token) - F.length(F.replace(token, c, F.lit(""))), F.lit(2))).alias("repeats"),
+                total(s, lambda x: (x > 0).cast("double")).alias("high"),
+                total(F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)), lambda x, y: x * y),
+                      lambda product: product).alias("together"),
+                total(F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)), lambda x, y: (x > 0) != (y > 0)),
+                      lambda turn: turn.cast("double")).alias("turns")))
+
+        def judged(m: Column) -> Column:
+            n, high = m["n"], m["high"]
+            even = (m["repeats"] * k / n - n - (k - 1) - n * agreement) / F.sqrt(2.0 * (k - 1) + 4 * n * agreement)
+            expected = 2 * high * (n - high) / n + 1
+            spread = F.sqrt(F.greatest((expected - 1) * (expected - 2) / (n - 1), F.lit(1e-9)))
+            correlation = m["together"] / ((k * k - 1) / 12 * F.sqrt(n))
+            return F.struct(even.alias("even"), F.greatest(F.abs((m["turns"] + 1 - expected) / spread),
+                                                           F.abs(correlation)).alias("structure"))
+
+        return _bound(_bound(F.split(token, ""), measured), judged)
 
     chosen = tests(*ENCODINGS[-1][1:])
     for pattern, alphabet, agreement in reversed(ENCODINGS[:-1]):
@@ -108,7 +144,9 @@ def _scanned(docs: DataFrame) -> DataFrame:
     known = F.concat(*(form(i, *rule) for i, rule in enumerate(FORMS)))
 
     def tested(m: Column) -> Column:
-        found = _deviations(m["found"])
+        return _bound(_deviations(m["found"]), lambda found: judged(m, found))
+
+    def judged(m: Column, found: Column) -> Column:
         # Normal tail by its logistic approximation, as a power of ten.
         rare = F.log10(1 + F.exp(F.greatest(-1.5976 * found["even"] - 0.07056 * F.pow(found["even"], 3), F.lit(-30.0))))
         size = F.floor(F.log2(F.length(m["found"]).cast("double"))).cast("int")
@@ -141,7 +179,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     place.  Known forms may overlap; random tokens overlap none of them.  A null
     or empty text has no secrets.  A column ``secrets`` of ``docs`` is replaced.
     """
-    scanned = stored(_scanned(docs.drop("secrets", "known", "tested")), "secrets")
+    docs, restored = set_aside(docs.drop("secrets"), "text")
+    scanned = stored(_scanned(docs), "secrets")
     least = _thresholds(scanned)
     limit = F.lit(None).cast("int")
     allowed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair)) if least else None
@@ -153,7 +192,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     more = F.transform(F.filter("tested", reported), lambda t: F.struct(
         t["start"].alias("start"), F.lit(len(FORMS)).alias("place"), t["end"].alias("end"), F.lit("random").alias("kind")))
-    return scanned.withColumn("secrets", F.array_sort(F.concat("known", more))).drop("known", "tested")
+    return restored(scanned.withColumn("secrets", F.array_sort(F.concat("known", more))), "secrets")
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,17 +214,18 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The documents with each secret replaced by ``mark``; ``n_chars``, if there, is counted anew."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def cut(done: Column, span: Column) -> Column:
-        begins = span["start"] >= done["at"]
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["text"], gap, F.when(begins, F.lit(mark)).otherwise("")).alias("text"))
-
-    clean = F.aggregate("secrets", start, cut, lambda done: F.concat(done["text"], F.substring(
-        F.col("text"), done["at"] + 1, F.length("text"))))
-    out = find_secrets(docs).withColumn("text", F.when(F.size("secrets") > 0, clean).otherwise(F.col("text")))
+    def clean(letters: Column) -> Column:
+        """Each secret's text since the end of all before it, and what follows the last one."""
+        ends = _before(F.transform("secrets", lambda s: s["end"]), lambda most, end: F.greatest(most, end))
+        kept = F.zip_with("secrets", ends, lambda s, at: F.concat(
+            F.array_join(F.slice(letters, at + 1, F.greatest(s["start"] - at, F.lit(0))), ""),
+            F.when(s["start"] >= at, F.lit(mark)).otherwise("")))
+        last = F.array_max(F.transform("secrets", lambda s: s["end"]))
+        return F.concat(F.array_join(kept, ""), F.array_join(F.slice(letters, last + 1, F.size(letters)), ""))
+
+    named, restored = set_aside(docs, "text", "n_chars")
+    out = find_secrets(named).withColumn("text", F.when(
+        F.size("secrets") > 0, _bound(F.split("text", ""), clean)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(docs.columns)
+    return restored(out)

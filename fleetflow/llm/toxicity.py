@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetflow.llm.storage import documents, stored
+from fleetflow.llm.storage import documents, set_aside, stored
 
 # Documents the lexicon and the curve are learned from, about; more labels are thinned out by hash.
 MOST_LABELLED = 40_000
@@ -210,4 +210,6 @@ def held_out_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.3) -> DataFrame:
     """The documents that score below ``most``."""
-    return toxicity_scores(docs, learn(docs, labels)).where(F.col("score") < most).select(docs.columns)
+    model = learn(docs, labels)
+    docs, restored = set_aside(docs, "text")
+    return restored(toxicity_scores(docs, model).where(F.col("score") < most))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetflow.llm.storage import set_aside
+
 ADDRESS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?(/[^?#]*)?"
 
 
@@ -51,13 +53,13 @@ def listed_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     without a readable address or time are on no list.  Repeated rows are kept.
     Columns ``lists`` and ``blocked`` of ``captures`` are replaced.
     """
-    captures = captures.drop("lists", "blocked")
+    captures, restored = set_aside(captures.drop("lists", "blocked"), "url", "fetched_at")
     asked = captures.select(F.col("url").alias("address"), F.col("fetched_at").alias("at")).distinct()
     rules = rule_intervals(entries)
     active = asked.withColumn("covering", F.explode(_covering_rules(F.col("address")))).join(
         rules, (F.col("covering") == F.col("rule")) & (F.col("at") >= F.col("since"))
         & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
     found = active.groupBy("address", "at").agg(F.array_sort(F.collect_set("list")).alias("lists"))
-    return captures.join(found, (F.col("url") == F.col("address")) & (F.col("fetched_at") == F.col("at")), "left") \
-        .drop("address", "at").withColumn("lists", F.coalesce("lists", F.expr("CAST(array() AS array<string>)"))) \
-        .withColumn("blocked", F.size("lists") > 0)
+    return restored(captures.join(found, (F.col("url") == F.col("address")) & (F.col("fetched_at") == F.col("at")), "left") \
+        .withColumn("lists", F.coalesce("lists", F.expr("CAST(array() AS array<string>)"))) \
+        .withColumn("blocked", F.size("lists") > 0), "lists", "blocked")
