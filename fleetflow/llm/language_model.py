@@ -30,7 +30,9 @@ SEGMENT_BITS = 1 << 19     # 64 KB
 MOST_SEGMENTS = 1024       # 64 MB: the most that a worker holds of the filter
 BITS_PER_ENTRY, PROBES = 10, 4
 COMMON_WORDS = 1_000_000   # exact counts broadcast, 16 MB at most
-HELD = 4_000_000           # hashes a worker collects before it sums them up, or looks them up part by part
+HELD = 4_000_000           # hashes a worker collects before it sums them up
+LOOKED_UP = 1_000_000      # tokens a worker collects before it looks them up part by part
+PROBED = 1 << 17           # hashes probed at a time
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -140,23 +142,24 @@ class Filter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key, -1 where even the least is missing."""
-        found = np.full(len(keys), -1)
+        found = np.full(len(keys), -1, np.int8)
         order = np.argsort(keys) if len(self.parts) > 1 else np.arange(len(keys))
         # The first hash of each part: parts are ranges of hashes.
         starts = [((i * self.width << 32) + self.segments - 1) // self.segments << 32 for i in range(1, len(self.parts))]
         cuts = [0, *np.searchsorted(keys[order], np.array(starts, np.uint64)).tolist(), len(keys)]
         for i, part in enumerate(self.parts):
-            ahead = order[cuts[i]:cuts[i + 1]]
-            for level in range(LEVELS):
-                if not len(ahead):
-                    break
-                segment, places = self.places(keys[ahead], level)
-                places += (segment - i * self.width) * SEGMENT_BITS
-                held = np.ones(len(ahead), bool)
-                for place in places:
-                    held &= (part.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
-                ahead = ahead[held]
-                found[ahead] = level
+            for low in range(cuts[i], cuts[i + 1], PROBED):
+                ahead = order[low:min(low + PROBED, cuts[i + 1])]
+                for level in range(LEVELS):
+                    if not len(ahead):
+                        break
+                    segment, places = self.places(keys[ahead], level)
+                    places += (segment - i * self.width) * SEGMENT_BITS
+                    held = np.ones(len(ahead), bool)
+                    for place in places:
+                        held &= (part.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1 > 0
+                    ahead = ahead[held]
+                    found[ahead] = level
             if len(self.parts) > 1 and getattr(part, "_path", None):
                 vars(part).pop("_value", None)  # the worker reads the part from its disk again when needed
         return found
@@ -250,16 +253,20 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     word_chance = np.append(mean * (1 - min(unseen, 0.5)) / max(total, 1), min(unseen, 1.0))  # level -1 is the last
     most = np.append(2 ** ((np.arange(LEVELS) + 1) / 2), 0)
 
+    def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, which = np.unique(keys, return_inverse=True)
+        return values, which.astype(np.int32)
+
     def score(batches):
         held, size = [], 0
         for batch in batches:
             done = 0
             for tokens, before, first, keys in _token_blocks(batch["text"]):
-                held.append((batch["doc_id"].slice(done, len(keys)), keys, first, *np.unique(tokens, return_inverse=True),
-                             *np.unique(_pairs(before, tokens), return_inverse=True)))
+                held.append((batch["doc_id"].slice(done, len(keys)), keys, first, *numbered(tokens),
+                             *numbered(_pairs(before, tokens))))
                 done += len(keys)
                 size += len(tokens)
-                if len(model.parts) == 1 or size >= HELD:
+                if len(model.parts) == 1 or size >= LOOKED_UP:
                     yield from rated(held)
                     held, size = [], 0
         if held:
