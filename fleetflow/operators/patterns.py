@@ -6,7 +6,7 @@ qi..qj with 1 <= i <= j <= k; non-qualifying records in between are skipped
 and never end a match.  So there are k(k+1)/2 matches, and the match count that
 starts at qi is ``k - i + 1``.
 
-Three output shapes are offered:
+Four output shapes are offered:
 
 * :func:`match_counts` -- compact: one row per qualifying record with its
   ``n_matches``.  Linear in the input; the form alarms are sent in.
@@ -15,6 +15,7 @@ Three output shapes are offered:
 * :func:`enumerate_matches` -- one row per match with its first and last record,
   generated from pairs of position blocks so that the quadratic output is
   never shuffled.
+* :func:`match_members` -- the records inside chosen matches.
 
 The counting goes through :func:`fleetflow.operators.ranking.rank_within_key`,
 so a key that holds a large share of all records is still split across tasks.
@@ -100,3 +101,28 @@ def enumerate_matches(df: DataFrame, key_cols: list[str], order_cols: list[str],
                          *[a[f"c{n}"].alias(f"first_{c}") for n, c in enumerate(carry)],
                          b["id"].alias(f"last_{id_col}"),
                          (b["p"] - a["p"] + 1).cast("long").alias("length")))
+
+
+def match_members(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column, bucket: Column, id_col: str,
+                  matches: DataFrame, block_size: int = MATCH_BLOCK) -> DataFrame:
+    """One row per member of each of ``matches`` (keys, ``first_<id>`` and ``last_<id>``,
+    as :func:`enumerate_matches` returns them): its ``place`` in the match, from 1,
+    and its record.
+
+    A match may hold any share of a key's records, so members are rows, not a
+    list: each match asks for the blocks of positions it covers, and a long one
+    is put together by many tasks.  Bounds that no match has give no rows.
+    """
+    first, last = f"first_{id_col}", f"last_{id_col}"
+    placed = match_counts(df, key_cols, order_cols, cond, bucket, keep_rank=True).drop("n_matches", "match_total")
+    bounds = matches.select(*key_cols, first, last).distinct()
+    for end in (first, last):
+        bounds = bounds.join(placed.select(*key_cols, F.col(id_col).alias(end), F.col("match_pos").alias(f"_ff_{end}")),
+                             [*key_cols, end])
+    block = F.floor((F.col("match_pos") - 1) / F.lit(block_size))
+    asked = bounds.where(F.col(f"_ff_{first}") <= F.col(f"_ff_{last}")).withColumn("_ff_block", F.explode(F.sequence(
+        *[F.floor((F.col(f"_ff_{end}") - 1) / F.lit(block_size)) for end in (first, last)])))
+    return asked.join(placed.withColumn("_ff_block", block), [*key_cols, "_ff_block"]) \
+        .where(F.col("match_pos").between(F.col(f"_ff_{first}"), F.col(f"_ff_{last}"))) \
+        .withColumn("place", F.col("match_pos") - F.col(f"_ff_{first}") + 1) \
+        .drop("_ff_block", f"_ff_{first}", f"_ff_{last}", "match_pos")

@@ -134,3 +134,37 @@ SELECT seq, imei, reported_id, registered_id, speed, a.threshold AS reported_lim
 FROM registered LEFT JOIN event_mapping a ON a.id = reported_id LEFT JOIN event_mapping b ON b.id = registered_id
 WHERE coalesce(speed > a.threshold, false) <> coalesce(speed > b.threshold, false)
 """
+
+
+def limit_proposals(spark: SparkSession, tables_dir: str, percent: int = 85) -> DataFrame:
+    """For each project the lowest speed that ``percent`` of its moving readings keep
+    to, beside the limit in force, with the readings above either.
+
+    Readings are counted by speed first, so a window holds a project's different
+    speeds, not its readings.
+    """
+    by_speed = tables.readings(spark, tables_dir).select("seq", "id", "speed") \
+        .where(F.col("id").isNotNull() & is_number("speed") & (F.col("speed") > 0)).dropDuplicates(["seq"]) \
+        .groupBy("id", "speed").count()
+    project = Window.partitionBy("id")
+    rising = project.orderBy("speed").rowsBetween(Window.unboundedPreceding, 0)
+    judged = by_speed.withColumn("up_to", F.sum("count").over(rising)).withColumn("total", F.sum("count").over(project)) \
+        .join(checked_rules(tables.rule_table(spark, tables_dir)), "id", "left")
+    enough = F.col("up_to") * 100 >= F.col("total") * percent
+    over = F.when(F.col("threshold").isNotNull(), F.when(F.col("speed") > F.col("threshold"), F.col("count")).otherwise(0))
+    return judged.groupBy("id", "threshold").agg(
+        F.sum("count").alias("n_readings"), F.min(F.when(enough, F.col("speed"))).alias("proposed_limit"),
+        F.sum(over).alias("n_over_threshold"), (F.sum("count") - F.min(F.when(enough, F.col("up_to")))).alias("n_over_proposed"))
+
+
+LIMIT_PROPOSALS_SQL = """
+WITH readings AS (
+  SELECT DISTINCT seq, id, speed FROM speed_readings WHERE id IS NOT NULL AND speed IS NOT NULL AND NOT isnan(speed) AND speed > 0
+), proposals AS (
+  SELECT id, quantile_disc(speed, 0.85) AS proposed_limit FROM readings GROUP BY id
+)
+SELECT r.id, threshold, count(*) AS n_readings, proposed_limit,
+       CASE WHEN threshold IS NOT NULL THEN count(*) FILTER (speed > threshold) END AS n_over_threshold,
+       count(*) FILTER (speed > proposed_limit) AS n_over_proposed
+FROM readings r JOIN proposals p ON p.id = r.id LEFT JOIN event_mapping t ON t.id = r.id GROUP BY r.id, threshold, proposed_limit
+"""

@@ -33,9 +33,13 @@ def append_keyed(rows: DataFrame, table: DataFrame, path: str, key_col: str) ->
     """Append rows with generated keys to the Parquet table at ``path``.
 
     ``rows`` take the columns of ``table``, whose schema the stored table has;
-    columns they lack are null.  If another writer has appended since the keys
-    were generated, the largest stored key has reached them and nothing is
-    written.
+    columns they lack are null.
+
+    The first key is claimed by a file below ``path/_claims``, which only one
+    writer can create.  Of two writers that generated the same keys one fails,
+    whether the other has finished or not, and nothing of it is written.  If a
+    writer dies before it has appended, its claim stays; the error of the next
+    one names the file to remove.
     """
     spark = rows.sparkSession
     first = rows.agg(F.min(key_col)).first()[0]
@@ -49,8 +53,16 @@ def append_keyed(rows: DataFrame, table: DataFrame, path: str, key_col: str) ->
         stored = None
     if stored is not None and stored >= first:
         raise RuntimeError(f"another writer appended to {path}: keys up to {stored} exist, {first} was to be next")
+    claim = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_claims/{first}")
+    files = claim.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.createNewFile(claim):
+        raise RuntimeError(f"another writer is appending to {path}: key {first} is claimed by {claim}")
     full = [(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in table.schema]
-    append_rows(rows.select(*full), path)
+    try:
+        append_rows(rows.select(*full), path)
+    except Exception:
+        files.delete(claim, False)  # nothing was committed, so the keys are free again
+        raise
 
 
 def append_rows(rows: DataFrame, path: str, fmt: str = "parquet", jdbc_url: str | None = None,

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from conftest import normal_rows, pandas_table
 from fleetflow.operators.asof import current_at, versions
 from fleetflow.operators.messages import decode_alarms
+from fleetflow.operators.patterns import match_members
 from fleetflow.operators.ranking import value_bucket
+from fleetflow.operators.readings import band_condition
 from fleetflow.operators.runs import neighbour_runs
 from fleetflow.plans import fleet
 from fleetflow.schemas import QUEUE_MESSAGE
@@ -114,3 +116,17 @@ def test_fleet_status_board(spark, tables_dir):
     expected = [(i, *d, *reports.get(i, (None,) * 4), *events.get(i, (None,) * 3)) for i, d in devices.items()]
     import pandas as pd
     assert normal_rows(got.toPandas()) == normal_rows(pd.DataFrame(expected, columns=columns))
+
+
+def test_members_of_chosen_matches(spark):
+    drawn = random.Random(8)
+    rows = [(seq, drawn.choice("aab"), drawn.choice([50.0, 90.0, 130.0])) for seq in range(200)]
+    df = spark.createDataFrame([*rows, *rows[::5]], "seq long, imei string, speed double")
+    quick = {imei: [r[0] for r in rows if r[1] == imei and r[2] != 90] for imei in "ab"}
+    chosen = [("a", quick["a"][3], quick["a"][60]), ("a", quick["a"][5], quick["a"][5]), ("b", quick["b"][0], quick["b"][-1]),
+              ("b", quick["b"][4], quick["b"][2]), ("c", 1, 2)]
+    matches = spark.createDataFrame(chosen, "imei string, first_seq long, last_seq long")
+    got = match_members(df, ["imei"], ["seq"], band_condition(), value_bucket("seq", 30), "seq", matches, block_size=7)
+    assert sorted((r["imei"], r["first_seq"], r["place"], r["seq"]) for r in got.collect()) == sorted(
+        (imei, first, place, seq) for imei, first, last in chosen[:3]
+        for place, seq in enumerate((s for s in quick[imei] if first <= s <= last), 1))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from datetime import datetime
 
 import pytest
@@ -69,3 +70,28 @@ def test_new_devices_join_the_existing_registry(spark, sf001, tmp_path):
         with pytest.raises(RuntimeError, match="another writer"):
             append_keyed(new, stored, target, "device_key")
         assert job(spark, sf001, target=target).count() == 0
+
+
+def test_of_two_writers_at_once_one_fails(spark, tmp_path):
+    path, barrier, outcomes = str(tmp_path / "registry"), threading.Barrier(2), []
+    table = spark.createDataFrame([], DEVICE)
+
+    def write(imei: str) -> None:
+        rows = spark.createDataFrame([(1, imei), (2, imei)], "device_key long, imei string")
+        barrier.wait()
+        try:
+            append_keyed(rows, table, path, "device_key")
+            outcomes.append("written")
+        except Exception as failed:
+            outcomes.append(str(failed))
+
+    writers = [threading.Thread(target=write, args=(name,)) for name in "ab"]
+    for writer in writers:
+        writer.start()
+    for writer in writers:
+        writer.join()
+    assert outcomes.count("written") == 1
+    stored = spark.read.schema(DEVICE).parquet(path).collect()
+    assert sorted(r["device_key"] for r in stored) == [1, 2] and len({r["imei"] for r in stored}) == 1
+    append_keyed(spark.createDataFrame([(3, "c")], "device_key long, imei string"), table, path, "device_key")
+    assert spark.read.schema(DEVICE).parquet(path).count() == 3
