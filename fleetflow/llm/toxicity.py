@@ -1,7 +1,9 @@
 """Toxicity scores from a weighted lexicon.
 
-The lexicon is learned from labelled documents: beginnings of words that toxic
-documents hold far more often than others, weighted by how much more.  Texts
+The lexicon is learned from labelled documents: beginnings of words, and whole
+words of two or three letters, that toxic documents hold far more often than
+others, weighted by how much more.  Pairs of words around them that clean
+documents hold as often are learned as exception phrases.  Texts
 and lexicon are folded first, so that look-alike letters, accents and digits
 used as letters do not hide a word.  An Aho-Corasick automaton finds all
 entries in one pass; a longer entry of harmless use, or an exception phrase,
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
+from collections.abc import Callable
 from functools import cache
 from typing import NamedTuple
 
@@ -28,8 +31,9 @@ from fleetflow.llm.storage import documents, set_aside, stored
 
 # Documents the lexicon and the curve are learned from, about; more labels are thinned out by hash.
 MOST_LABELLED = 40_000
-MOST_ENTRIES = 20_000
+MOST_ENTRIES = 20_000  # of each kind, the surest first: the model goes to every worker
 LENGTHS = range(4, 9)  # letters of a word's beginning
+WHOLE = "|"            # ends an entry that is a whole word
 SURE = 1.5             # lower bound of the log ratio that makes an entry
 EVEN = 0.5             # log ratio below which a longer entry counts as harmless
 
@@ -58,8 +62,8 @@ def fold(text: str) -> str:
 
 
 class Model(NamedTuple):
-    """``entries`` weigh beginnings of words and exception phrases (0); ``curve``
-    has the factors of total weight, of weight for the length, and the constant."""
+    """``entries`` weigh beginnings of words, short words with ``WHOLE`` behind them, and
+    exception phrases (0); ``curve`` has the factors of total weight, of weight for the length, and the constant."""
     entries: dict[str, float]
     curve: tuple[float, float, float]
 
@@ -67,7 +71,8 @@ class Model(NamedTuple):
 def _automaton(entries: dict[str, float]) -> ahocorasick.Automaton | None:
     found = ahocorasick.Automaton()
     for entry, weight in entries.items():
-        found.add_word(entry, (len(entry), weight))
+        text = entry.removesuffix(WHOLE)
+        found.add_word(text, (len(text), weight, text != entry))
     found.make_automaton()
     return found if entries else None
 
@@ -81,9 +86,9 @@ def _features(texts: pa.Array, entries: dict[str, float]) -> np.ndarray:
         if automaton is None or not text:
             continue
         longest: dict[int, tuple[int, float]] = {}
-        for end, (length, weight) in automaton.iter(text):
+        for end, (length, weight, whole) in automaton.iter(text):
             start = end - length + 1
-            if start == 0 or not text[start - 1].isalpha():
+            if (start == 0 or not text[start - 1].isalpha()) and not (whole and text[end + 1:end + 2].isalpha()):
                 longest[start] = (length, weight)  # ends come in order, so the longest is last
         total, clear = 0.0, 0
         for start in sorted(longest):
@@ -96,14 +101,28 @@ def _features(texts: pa.Array, entries: dict[str, float]) -> np.ndarray:
     return out
 
 
-def _beginnings(sample: DataFrame) -> DataFrame:
-    """``(entry, toxic, clean)``: in how many documents of either label a word begins so."""
+def _beginnings(text: str) -> set[str]:
+    words = set(re.findall(r"[^\W\d_]{2,}", text))
+    return {w[:n] for w in words for n in LENGTHS if n <= len(w)} | {w + WHOLE for w in words if len(w) < LENGTHS[0]}
+
+
+def _phrases(entries: dict[str, float]) -> Callable[[str], set[str]]:
+    """Finds the pairs of words, one space apart, of which one is an entry."""
+    def found(text: str) -> set[str]:
+        known = {w for w in set(re.findall(r"[^\W\d_]{2,}", text))
+                 if w + WHOLE in entries or any(w[:n] in entries for n in LENGTHS)}
+        return {f"{a} {b}" for a, b in re.findall(r"(?<![^\W\d_])([^\W\d_]+) (?=([^\W\d_]+))", text)
+                if a in known or b in known} if known else set()
+    return found
+
+
+def _counted(sample: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """``(entry, toxic, clean)``: how many documents of either label have each of their ``parts``."""
     def run(batches):
         held = (Counter(), Counter())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                words = set(re.findall(r"[^\W\d_]{4,}", fold(text.as_py() or "")))
-                held[toxic.as_py()].update({w[:n] for w in words for n in LENGTHS if n <= len(w)})
+                held[toxic.as_py()].update(parts(fold(text.as_py() or "")))
             if sum(map(len, held)) > 500_000:
                 yield rows(held)
                 held = (Counter(), Counter())
@@ -132,9 +151,10 @@ def _fit(features: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
 def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ()) -> Model:
     """Learn from documents with a label (``doc_id``, ``toxic`` 0 or 1) in ``labels``.
 
-    ``exceptions`` are phrases in which no entry counts.  At most about
+    ``exceptions`` are phrases in which no entry counts, besides those learned.  At most about
     ``MOST_LABELLED`` labelled documents are used, chosen by hash, so learning
-    takes the same time whatever the corpus.  A document labelled twice is
+    takes the same time whatever the corpus, and at most ``MOST_ENTRIES`` words and
+    as many harmless words and phrases are kept.  A document labelled twice is
     toxic if one label says so; null ids and labels are ignored.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id") \
@@ -147,8 +167,8 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ())
     none = Model({fold(e): 0.0 for e in exceptions if e}, (0.0, 0.0, -20.0))
     if not size.get(1) or not size.get(0):
         return none
-    seen = stored(_beginnings(sample), "beginnings").withColumn(
-        "ratio", F.log((F.col("toxic") + 0.5) / (size[1] + 1)) - F.log((F.col("clean") + 0.5) / (size[0] + 1))) \
+    ratio = F.log((F.col("toxic") + 0.5) / (size[1] + 1)) - F.log((F.col("clean") + 0.5) / (size[0] + 1))
+    seen = stored(_counted(sample, _beginnings), "beginnings").withColumn("ratio", ratio) \
         .withColumn("spread", F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)))
     strong = seen.where(F.col("ratio") - 1.96 * F.col("spread") > SURE) \
         .orderBy(F.desc(F.col("ratio") - 1.96 * F.col("spread")), "entry").limit(MOST_ENTRIES)
@@ -165,7 +185,9 @@ def learn(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = ())
         if some := [e for e in entries if len(e) == n]:
             within |= (F.length("entry") > n) & F.substring("entry", 1, n).isin(some)
     harmless = seen.where(within & (F.col("ratio") < EVEN) & (F.col("clean") >= 3)).orderBy(F.desc("clean"), "entry")
-    entries |= {r["entry"]: 0.0 for r in harmless.limit(MOST_ENTRIES).collect()} | none.entries
+    phrases = _counted(sample, _phrases(dict(entries))).where((ratio < EVEN) & (F.col("clean") >= 3)) \
+        .orderBy(F.desc("clean"), "entry")
+    entries |= {r["entry"]: 0.0 for rows in (harmless, phrases) for r in rows.limit(MOST_ENTRIES).collect()} | none.entries
 
     def measure(batches):
         for batch in batches:
