@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normal_rows, pandas_table
+from fleetflow.functions.text import utf8_text
 from fleetflow.operators.asof import current_at, versions
 from fleetflow.operators.messages import decode_alarms
 from fleetflow.operators.patterns import match_members
@@ -130,3 +131,9 @@ def test_members_of_chosen_matches(spark):
     assert sorted((r["imei"], r["first_seq"], r["place"], r["seq"]) for r in got.collect()) == sorted(
         (imei, first, place, seq) for imei, first, last in chosen[:3]
         for place, seq in enumerate((s for s in quick[imei] if first <= s <= last), 1))
+
+
+def test_incomplete_utf8_sequences_become_one_mark(spark):
+    made = [b"a\xe4\xb8b", b"a\xff\xffb", b"\xf0\x9f\x98", b"\xc0\x80", b"ok \xe2\x82\xac", b"\xed\xa0\x80x"]
+    got = spark.createDataFrame(list(enumerate(made)), "i int, b binary").orderBy("i").select(utf8_text("b")).collect()
+    assert [r[0] for r in got] == [b.decode("utf-8", errors="replace") for b in made]
