@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetflow.functions.time import utc_instant
+from fleetflow.operators.ranking import running_totals, time_bucket, value_bucket
+from fleetflow.session import checkpoint_root
 
 QUEUE = ["topic", "queue_id"]
 EARLIEST, LATEST, TIMESTAMP = "earliest", "latest", "timestamp"
@@ -111,3 +113,49 @@ def consumer_lag(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return (committed.join(bounds, on=QUEUE, how="left")
                      .select("group_name", *QUEUE, F.col("committed").cast("long").alias("committed"),
                              lag.cast("long").alias("lag")))
+
+
+def _snapshots_before(log: DataFrame, snapshots: DataFrame, keys: list[str], at: str, snapshot_at: str,
+                      bucket: Column, name: str, equal: bool) -> DataFrame:
+    """Add to each row of ``log`` how many snapshots of its key have a smaller
+    ``snapshot_at`` than its ``at``, or with ``equal`` no larger one."""
+    both = log.withColumns({"_ff_at": F.col(at), "_ff_one": F.lit(0)}).unionByName(
+        snapshots.select(*keys, F.col(snapshot_at).alias("_ff_at"), F.lit(1).alias("_ff_one")), allowMissingColumns=True)
+    ties = F.desc("_ff_one") if equal else F.asc("_ff_one")
+    return running_totals(both, keys, [F.col("_ff_at"), ties], bucket, {name: (F.sum, F.col("_ff_one"))}) \
+        .where("_ff_one = 0").drop("_ff_at", "_ff_one")
+
+
+def delay_history(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far each group was behind on each queue whenever it saved its position.
+
+    One row per group, queue and ``recorded_at``: the ``position`` (largest offset saved so
+    far), ``n_waiting`` messages stored by then at or beyond it, and ``waiting_since``,
+    when the oldest of them was stored (null if none waits).
+
+    A position never falls, so a message waits in consecutive snapshots: those from its
+    storing until the position passes its offset.  It is counted where it starts and where
+    it stops to wait, and never joined to the snapshots in between.
+    """
+    checkpoint_root(messages.sparkSession)
+    line = ["group_name", *QUEUE]
+    saved = positions.where(F.col("kind") == "saved").groupBy(*line, "recorded_at").agg(F.max("next_offset").alias("saved"))
+    snapshots = running_totals(saved, line, [F.col("recorded_at")], time_bucket("recorded_at"),
+                               {"position": (F.max, F.col("saved")), "n": (F.sum, F.lit(1))}).drop("saved").checkpoint()
+    log = messages.select(*QUEUE, "queue_offset", "store_ts").join(snapshots.select(*line).distinct(), QUEUE)
+    log = _snapshots_before(log, snapshots, line, "store_ts", "recorded_at", time_bucket("_ff_at"), "missed", equal=False)
+    log = _snapshots_before(log, snapshots, line, "queue_offset", "position", value_bucket("_ff_at"), "unread", equal=True)
+
+    def change(n: Column, waiting: int, since: Column) -> Column:
+        return F.struct(n.alias("n"), F.lit(waiting).alias("change"), since.alias("stored"))
+    nothing = F.lit(None).cast("timestamp")
+    changes = log.where("missed < unread").select(*line, F.inline(F.array(
+        change(F.col("missed") + 1, 1, nothing), change(F.col("unread") + 1, -1, nothing),
+        change(F.col("unread"), 0, F.col("store_ts"))))) \
+        .groupBy(*line, "n").agg(F.sum("change").alias("change"), F.min("stored").alias("stored"))
+    history = snapshots.join(changes, [*line, "n"], "left").checkpoint()
+    # The oldest message at or beyond a position is among those that stop to wait here or later.
+    history = running_totals(history, line, [F.col("n")], value_bucket("n"), {"n_waiting": (F.sum, F.col("change"))})
+    history = running_totals(history, line, [F.desc("n")], value_bucket(-F.col("n")), {"oldest": (F.min, F.col("stored"))})
+    return history.select(*line, "recorded_at", "position", "n_waiting",
+                          F.when(F.col("n_waiting") > 0, F.col("oldest")).alias("waiting_since"))

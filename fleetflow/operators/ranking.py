@@ -99,3 +99,24 @@ def dense_keys_after(df: DataFrame, order_cols: list[str], bucket: Column, offse
                              pos_col="_ff_pos", total_col="_ff_total")
     return (ranked.withColumn(key_col, (off + F.col("_ff_pos")).cast("long"))
                   .drop("_ff_pos", "_ff_total"))
+
+
+def running_totals(df: DataFrame, key_cols: list[str], order: list[Column], bucket: Column,
+                   totals: dict[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
+    """Add running totals over each key's rows in ``order``, up to and with the row itself.
+
+    ``totals`` names each new column and gives its aggregate (``F.sum``, ``F.min`` or
+    ``F.max``) and what it covers.  ``bucket`` must not decrease along ``order``, and
+    keys must be non-null.  A busy key is split as in :func:`rank_within_key`.
+    """
+    parts = [*key_cols, _B]
+    x = df.withColumn(_B, bucket)
+    inside = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*key_cols).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    summary = x.groupBy(*parts).agg(*[f(c).alias(name) for name, (f, c) in totals.items()]) \
+        .select(*parts, *[f(F.col(name)).over(earlier).alias(f"{_BEFORE}_{name}") for name, (f, _) in totals.items()])
+    merge = {F.sum: lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), F.min: F.least, F.max: F.greatest}
+    local = x.select("*", *[f(c).over(inside).alias(name) for name, (f, c) in totals.items()])
+    return local.join(summary, parts) \
+        .withColumns({name: merge[f](F.col(f"{_BEFORE}_{name}"), F.col(name)) for name, (f, _) in totals.items()}) \
+        .drop(_B, *[f"{_BEFORE}_{name}" for name in totals])

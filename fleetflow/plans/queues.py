@@ -145,6 +145,24 @@ FROM c LEFT JOIN b USING (topic, queue_id)
 """
 
 
+def consumer_delay_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every consumer group was behind each time it saved its position."""
+    return q.delay_history(tables.queue_messages(spark, tables_dir), tables.queue_positions(spark, tables_dir))
+
+
+CONSUMER_DELAY_HISTORY_SQL = """
+WITH s AS (
+  SELECT group_name, topic, queue_id, recorded_at,
+         max(max(next_offset)) OVER (PARTITION BY group_name, topic, queue_id ORDER BY recorded_at) AS position
+  FROM queue_positions WHERE kind = 'saved' GROUP BY 1, 2, 3, 4
+)
+SELECT s.*, count(m.msg_id) AS n_waiting, min(m.store_ts) AS waiting_since
+FROM s LEFT JOIN queue_messages m ON m.topic = s.topic AND m.queue_id = s.queue_id
+  AND m.store_ts <= s.recorded_at AND m.queue_offset >= s.position
+GROUP BY ALL
+"""
+
+
 def incremental_relay(spark: SparkSession, messages: DataFrame, positions: DataFrame, out: str,
                       group: str = RELAY_GROUP, topic: str = ADDRESS_TOPIC,
                       run_at: datetime | None = None) -> DataFrame:
