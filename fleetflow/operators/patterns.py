@@ -33,6 +33,8 @@ from fleetflow.operators.ranking import rank_within_key
 # Consecutive positions of a key gathered into one array when matches are
 # enumerated; a pair of blocks explodes into at most this many squared rows.
 MATCH_BLOCK = 512
+# Matches that one task generates, on average.
+MATCHES_PER_TASK = 4_000_000
 
 
 def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column,
@@ -53,20 +55,37 @@ def match_counts(df: DataFrame, key_cols: list[str], order_cols: list[str], cond
     return out.drop("_ff_i", "_ff_k")
 
 
-def spread(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Spread rows evenly over all cores before a step whose output is much
-    larger than its input, so that a busy key's share is not generated by one
-    task.  The count is fixed, so adaptive coalescing leaves it alone."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *[F.col(c) for c in cols])
+def expected_matches(df: DataFrame, key_cols: list[str], cond: Column) -> int:
+    """How many matches the keys of ``df`` have, counted without ranking them; copies
+    of a record count again, so it is an upper bound.  Runs a small aggregation."""
+    k = F.col("count").cast("double")
+    per_key = df.where(cond).dropna(subset=key_cols).groupBy(*key_cols).count() if key_cols else df.where(cond).groupBy().count()
+    return int(per_key.agg(F.sum(k * (k + 1) / 2)).first()[0] or 0)
+
+
+def spread(df: DataFrame, cols: list[str], matches: int = 0) -> DataFrame:
+    """Spread rows evenly before a step that turns them into ``matches`` rows, so that a
+    busy key's share is not generated by one task.  There is a task for every
+    ``MATCHES_PER_TASK`` of them, and at least one for each core.  The count is fixed, so
+    adaptive coalescing, which only sees the small input, leaves it alone."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-matches // MATCHES_PER_TASK))
+    return df.repartition(tasks, *[F.col(c) for c in cols])
 
 
 def expand_first_events(counted: DataFrame, cols: list[str], n_col: str = "n_matches",
-                        spread_by: list[str] | None = None) -> DataFrame:
+                        spread_by: list[str] | None = None, matches: int = 0, block_size: int = MATCH_BLOCK) -> DataFrame:
     """One row per match, taken from the match's first record; the i-th record of
-    k appears ``k - i + 1`` times.  The output size is the number of matches."""
-    wide = spread(counted, spread_by or cols)
-    return (wide.select(*cols, F.explode(F.sequence(F.lit(1), F.col(n_col))).alias("_ff_rep"))
-                .drop("_ff_rep"))
+    k appears ``k - i + 1`` times.  The output size is the number of ``matches``
+    (see :func:`expected_matches`).
+
+    A record that starts many matches is first copied once for every ``block_size`` of
+    them, so that its matches spread over tasks too and no row holds more than a block.
+    """
+    n = F.col(n_col)
+    blocks = counted.where(n > 0).withColumn("_ff_from", F.explode(F.sequence(F.lit(0).cast("long"), n - 1, F.lit(block_size).cast("long"))))
+    wide = spread(blocks, [*(spread_by or cols), "_ff_from"], matches)
+    size = F.least(n - F.col("_ff_from"), F.lit(block_size)).cast("int")
+    return wide.select(*cols, F.explode(F.array_repeat(F.lit(True), size)).alias("_ff_rep")).drop("_ff_rep")
 
 
 def enumerate_matches(df: DataFrame, key_cols: list[str], order_cols: list[str], cond: Column,
@@ -92,7 +111,8 @@ def enumerate_matches(df: DataFrame, key_cols: list[str], order_cols: list[str],
     firsts = blocks.select(*key_cols, F.col("_ff_blk").alias("_ff_ablk"), F.col("_ff_items").alias("_ff_a"),
                            F.explode(F.sequence(F.col("_ff_blk"), F.col("_ff_nblk"))).alias("_ff_blk"))
     lasts = blocks.select(*key_cols, "_ff_blk", F.col("_ff_items").alias("_ff_b"))
-    pairs = spread(firsts.join(lasts, on=[*key_cols, "_ff_blk"], how="inner"), [*key_cols, "_ff_ablk", "_ff_blk"])
+    pairs = spread(firsts.join(lasts, on=[*key_cols, "_ff_blk"], how="inner"), [*key_cols, "_ff_ablk", "_ff_blk"],
+                   expected_matches(df, key_cols, cond))
     a, b = F.col("_ff_x"), F.col("_ff_y")
     return (pairs.select(*key_cols, F.explode("_ff_a").alias("_ff_x"), "_ff_b")
                  .select(*key_cols, "_ff_x", F.explode("_ff_b").alias("_ff_y"))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from fleetflow.operators.patterns import enumerate_matches, match_counts
+from fleetflow.operators import patterns
+from fleetflow.operators.patterns import enumerate_matches, expand_first_events, expected_matches, match_counts
 from fleetflow.operators.ranking import value_bucket
 from fleetflow.operators.readings import band_condition
 
@@ -58,3 +59,16 @@ def test_matches_equal_brute_force(spark, records, width, block):
     for imei, first, _, _ in brute_force(rows):
         starts[(imei, first)] = starts.get((imei, first), 0) + 1
     assert {(x.imei, x.seq): x.n_matches for x in counted.collect()} == starts
+
+
+def test_expansion_in_blocks_and_tasks(spark, monkeypatch):
+    """More tasks than cores, and a reading whose matches fill several blocks."""
+    monkeypatch.setattr(patterns, "MATCHES_PER_TASK", 100)
+    df = spark.createDataFrame([(seq, "A" if seq % 3 else "B", 130.0 + seq) for seq in range(90)], "seq long, imei string, speed double")
+    matches = expected_matches(df, ["imei"], band_condition("speed"))
+    assert matches == 60 * 61 / 2 + 30 * 31 / 2
+    counted = match_counts(df, ["imei"], ["seq"], band_condition("speed"), value_bucket("seq", 20))
+    got = expand_first_events(counted, ["imei", "seq"], matches=matches, block_size=7)
+    assert got.rdd.getNumPartitions() == 23
+    assert {(r["imei"], r["seq"]): r["count"] for r in got.groupBy("imei", "seq").count().collect()} == \
+        {(r["imei"], r["seq"]): r["n_matches"] for r in counted.collect()}
