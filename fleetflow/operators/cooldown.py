@@ -6,7 +6,7 @@ into stretches of a few silences each:
 
 1. for every instant at which a silence may still end inside a stretch, the last alarm
    that the stretch would then raise is worked out, for all stretches at once;
-2. one pass over these short tables gives, per key, the last alarm before each stretch;
+2. one pass over these short tables, in order, gives the last alarm before each stretch;
 3. with it, every stretch finds the alarm of each of its records by itself.
 
 No row holds more than one stretch of one key, about twelve times the records of a full alarm.
@@ -14,7 +14,7 @@ No row holds more than one stretch of one key, about twelve times the records of
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -80,17 +80,22 @@ def cooldown_alarms(df: DataFrame, key: str, at: str, carry: list[str], silence_
     def raised(times: pd.Series, before: pd.Series) -> pd.Series:
         return pd.Series([raising_times(t, b, silence) for t, b in zip(times, before)])
 
-    def carried(mine: pd.DataFrame) -> pd.DataFrame:
-        mine, alarm, found = mine.sort_values(_STRETCH), NEVER, []
-        for until, last in zip(mine["until"], mine["last"]):
-            found.append(alarm)
-            i = np.searchsorted(until, alarm + silence)
-            alarm = last[i] if i < len(last) else alarm
-        return mine[[key, _STRETCH]].assign(**{_BEFORE: found})
+    def carried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, alarm = None, NEVER
+        for frame in frames:
+            found = []
+            for name, until, last in zip(frame[key], frame["until"], frame["last"]):
+                if name != current:
+                    current, alarm = name, NEVER
+                found.append(alarm)
+                i = np.searchsorted(until, alarm + silence)
+                alarm = last[i] if i < len(last) else alarm
+            yield frame[[key, _STRETCH]].assign(**{_BEFORE: found})
 
     key_type = df.schema[key].dataType.simpleString()
     before = stretches.select(key, _STRETCH, ends(F.col(_ITEMS)["at"]).alias("ends")).select(key, _STRETCH, "ends.*") \
-        .groupBy(key).applyInPandas(carried, f"`{key}` {key_type}, {_STRETCH} long, {_BEFORE} long")
+        .repartition(key).sortWithinPartitions(key, _STRETCH) \
+        .mapInPandas(carried, f"`{key}` {key_type}, {_STRETCH} long, {_BEFORE} long")
     return stretches.join(before, [key, _STRETCH]) \
         .withColumn(_RAISED, raised(F.col(_ITEMS)["at"], F.col(_BEFORE))) \
         .select(key, F.explode(F.arrays_zip(F.col(_ITEMS).alias(_ITEM), F.col(_RAISED).alias(_RAISED))).alias("_ff_pair")) \
