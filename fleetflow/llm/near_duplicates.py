@@ -34,6 +34,7 @@ LOOSE = 0.6
 # Shingles and sets of a family that one task compares at a time.
 BLOCK_SHINGLES, BLOCK_SETS = 4_000_000, 4096
 SETS_AT_ONCE = 256  # texts whose sets a worker holds at a time
+ROWS_AT_ONCE = 256  # sets compared with all others at a time
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -130,8 +131,12 @@ def linked_forest(sets: list[np.ndarray], percent: int) -> np.ndarray:
         a, b = np.searchsorted(column, [low, low + step])
         member = np.zeros((len(sets), step), dtype=np.float32)
         member[owner[a:b], column[a:b] - low] = 1
-        common += member @ member.T
-    linked = 100 * common.astype(np.int64) >= percent * (sizes[:, None] + sizes[None, :] - common.astype(np.int64))
+        for row in range(0, len(sets), ROWS_AT_ONCE):
+            common[row:row + ROWS_AT_ONCE] += member[row:row + ROWS_AT_ONCE] @ member.T
+    linked = np.empty(common.shape, dtype=bool)
+    for row in range(0, len(sets), ROWS_AT_ONCE):
+        both = common[row:row + ROWS_AT_ONCE].astype(np.int64)
+        linked[row:row + ROWS_AT_ONCE] = 100 * both >= percent * (sizes[row:row + ROWS_AT_ONCE, None] + sizes - both)
     root = np.full(len(sets), -1)
     for i in range(len(sets)):
         if root[i] < 0:

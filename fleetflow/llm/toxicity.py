@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ MOST_LABELLED = 40_000
 MOST_ENTRIES = 20_000  # of each kind, the surest first: the model goes to every worker
 LENGTHS = range(4, 9)  # letters of a word's beginning
 WHOLE = "|"            # ends an entry that is a whole word
+HELD = 100_000         # entries a worker counts before it passes them on
 SURE = 1.5             # lower bound of the log ratio that makes an entry
 EVEN = 0.5             # log ratio below which a longer entry counts as harmless
 
@@ -116,23 +117,28 @@ def _phrases(entries: dict[str, float]) -> Callable[[str], set[str]]:
     return found
 
 
-def _counted(sample: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
-    """``(entry, toxic, clean)``: how many documents of either label have each of their ``parts``."""
-    def run(batches):
-        held = (Counter(), Counter())
-        for batch in batches:
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                held[toxic.as_py()].update(parts(fold(text.as_py() or "")))
-            if sum(map(len, held)) > 500_000:
-                yield rows(held)
-                held = (Counter(), Counter())
-        yield rows(held)
-
+def _entry_counts(batches: Iterable[pa.RecordBatch], parts: Callable[[str], set[str]]) -> Iterator[pa.RecordBatch]:
+    """Counts of entries by label; an entry comes again for every ``HELD`` or so of them."""
     def rows(held):
         entries = list(held[0].keys() | held[1].keys())
         return pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *(
             pa.array([held[k][e] for e in entries], pa.int64()) for k in (1, 0))], names=["entry", "toxic", "clean"])
 
+    held = (Counter(), Counter())
+    for batch in batches:
+        for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            held[toxic.as_py()].update(parts(fold(text.as_py() or "")))
+            if sum(map(len, held)) > HELD:
+                yield rows(held)
+                held = (Counter(), Counter())
+    yield rows(held)
+
+
+def _counted(sample: DataFrame, parts: Callable[[str], set[str]]) -> DataFrame:
+    """``(entry, toxic, clean)``: how many documents of either label have each of their ``parts``."""
+    def run(batches):
+        return _entry_counts(batches, parts)
+
     return sample.select("text", "toxic").mapInArrow(run, "entry string, toxic long, clean long") \
         .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
