@@ -13,7 +13,7 @@ frequent words go to every worker, the others are joined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ SEGMENT_BITS = 1 << 19     # 64 KB
 MOST_SEGMENTS = 1024       # 64 MB: the most that a worker holds of the filter
 BITS_PER_ENTRY, PROBES = 10, 4
 COMMON_WORDS = 1_000_000   # exact counts broadcast, 16 MB at most
-HELD = 4_000_000           # hashes a worker collects before it sums them up
+HELD = 1_000_000           # hashes a worker collects before it sums them up
 LOOKED_UP = 1_000_000      # tokens a worker collects before it looks them up part by part
 PROBED = 1 << 17           # hashes probed at a time
 
@@ -62,35 +62,41 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return values, np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)
 
 
+def _partial_counts(batches: Iterable[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Counts of words and pairs, summed up for every ``HELD`` tokens or so."""
+    held = {1: [], 2: []}
+
+    def emit():
+        for size, arrays in held.items():
+            joined = np.concatenate(arrays)
+            arrays.clear()
+            values, counts = np.unique(joined, return_counts=True)
+            part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+            cuts = np.searchsorted(part, np.arange(parts + 1))
+            some = np.flatnonzero(np.diff(cuts))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(some.astype(np.int32)), pa.array(np.full(len(some), size, np.int32)),
+                long_lists([values[cuts[i]:cuts[i + 1]] for i in some]),
+                long_lists([counts[cuts[i]:cuts[i + 1]] for i in some])], names=["part", "size", "keys", "counts"])
+
+    total = 0
+    for batch in batches:
+        for tokens, before, _, _ in _token_blocks(batch["text"]):
+            held[1].append(tokens)
+            held[2].append(_pairs(before, tokens))
+            total += len(tokens)
+            if total >= HELD:
+                yield from emit()
+                total = 0
+    if total:
+        yield from emit()
+
+
 def _count(docs: DataFrame, parts: int) -> DataFrame:
     """Counts of words (``size`` 1) and of pairs (``size`` 2), as arrays: a row
     for each part of the hash range."""
     def partial(batches):
-        held = {1: [], 2: []}
-
-        def emit():
-            for size, arrays in held.items():
-                values, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-                cuts = np.searchsorted(part, np.arange(parts + 1))
-                some = np.flatnonzero(np.diff(cuts))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(some.astype(np.int32)), pa.array(np.full(len(some), size, np.int32)),
-                    long_lists([values[cuts[i]:cuts[i + 1]] for i in some]),
-                    long_lists([counts[cuts[i]:cuts[i + 1]] for i in some])], names=["part", "size", "keys", "counts"])
-                arrays.clear()
-
-        total = 0
-        for batch in batches:
-            for tokens, before, _, _ in _token_blocks(batch["text"]):
-                held[1].append(tokens)
-                held[2].append(_pairs(before, tokens))
-                total += len(tokens)
-                if total >= HELD:
-                    yield from emit()
-                    total = 0
-        if total:
-            yield from emit()
+        return _partial_counts(batches, parts)
 
     def whole(table: pa.Table) -> pa.Table:
         size = table["size"][0].as_py()
