@@ -72,3 +72,12 @@ def test_expansion_in_blocks_and_tasks(spark, monkeypatch):
     assert got.rdd.getNumPartitions() == 23
     assert {(r["imei"], r["seq"]): r["count"] for r in got.groupBy("imei", "seq").count().collect()} == \
         {(r["imei"], r["seq"]): r["n_matches"] for r in counted.collect()}
+
+
+def test_pairs_of_blocks_cross_the_network_once(spark):
+    """Nothing is dealt anew once two blocks have met: a pair of them is far larger than its two names."""
+    df = spark.createDataFrame([(seq, "A", 130.0) for seq in range(90)], "seq long, imei string, speed double")
+    got = enumerate_matches(df, ["imei"], ["seq"], band_condition("speed"), value_bucket("seq", 20), "seq", ["speed"], block_size=7)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("RepartitionByExpression")
+    assert got.count() == 90 * 91 / 2
