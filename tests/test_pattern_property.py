@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetflow.operators import patterns
-from fleetflow.operators.patterns import enumerate_matches, expand_first_events, expected_matches, match_counts
+from fleetflow.operators.patterns import (enumerate_matches, expand_first_events, expected_matches, match_counts,
+                                          pairs_with_new)
 from fleetflow.operators.ranking import value_bucket
 from fleetflow.operators.readings import band_condition
 
@@ -81,3 +83,14 @@ def test_pairs_of_blocks_cross_the_network_once(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("RepartitionByExpression")
     assert got.count() == 90 * 91 / 2
+
+
+def test_pairs_with_new_records_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(patterns, "MATCHES_PER_TASK", 100)
+    rows = [(seq, "A" if seq % 9 else "B", float(seq), seq % 4 == 1) for seq in range(80)] + [(99, "C", 1.0, False)]
+    df = spark.createDataFrame(rows, "seq long, imei string, speed double, is_new boolean")
+    got = pairs_with_new(df, "imei", "seq", "speed", "is_new", block_size=5)
+    expected = sorted((d, i, j, float(i)) for i, d, _, new in rows for j, e, _, also in rows if d == e and i <= j and (new or also))
+    assert sorted(map(tuple, got.collect())) == expected
+    tasks = [r["count"] for r in got.where("imei = 'A'").groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 4
