@@ -76,6 +76,15 @@ def test_expansion_in_blocks_and_tasks(spark, monkeypatch):
         {(r["imei"], r["seq"]): r["n_matches"] for r in counted.collect()}
 
 
+def test_few_rows_are_shuffled_for_many_matches(spark, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(patterns, "spread", lambda df, *_: dealt.append(df.count()) or df)
+    counted = spark.createDataFrame([("A", 100_000), ("B", 3), ("C", 16_385)], "imei string, n_matches long")
+    got = expand_first_events(counted, ["imei"]).groupBy("imei").count()
+    assert dict(map(tuple, got.collect())) == {"A": 100_000, "B": 3, "C": 16_385}
+    assert dealt[0] <= 12
+
+
 def test_pairs_of_blocks_cross_the_network_once(spark):
     """Nothing is dealt anew once two blocks have met: a pair of them is far larger than its two names."""
     df = spark.createDataFrame([(seq, "A", 130.0) for seq in range(90)], "seq long, imei string, speed double")
